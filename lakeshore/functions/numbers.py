@@ -20,7 +20,7 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def integer_text(c: Column | str, type_name: str = "bigint") -> Column:
     """Digits with an optional sign, as ``type_name``; out-of-range gives NULL."""
     c = as_col(c)
-    return F.when(c.rlike(INTEGER_TEXT), F.try_cast(c, type_name))
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast(type_name))
 
 
 def whole_number_text(c: Column | str, type_name: str = "bigint") -> Column:
@@ -29,15 +29,15 @@ def whole_number_text(c: Column | str, type_name: str = "bigint") -> Column:
     A fraction that is not zero gives NULL.
     """
     c = as_col(c)
-    d = F.try_cast(c, "decimal(38,6)")
+    d = c.try_cast("decimal(38,6)")
     whole = c.rlike(DECIMAL_TEXT) & (d == F.floor(d))
-    return F.when(whole, F.try_cast(d, type_name))
+    return F.when(whole, d.try_cast(type_name))
 
 
 def number_text(c: Column | str, type_name: str = "double") -> Column:
     """A decimal number (optional exponent) as ``type_name``."""
     c = as_col(c)
-    return F.when(c.rlike(NUMBER_TEXT), F.try_cast(c, type_name))
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast(type_name))
 
 
 def scaled_decimal_text(c: Column | str, factor: int, type_name: str = "int") -> Column:
@@ -46,8 +46,8 @@ def scaled_decimal_text(c: Column | str, factor: int, type_name: str = "int") ->
     '4.1' scaled by 1000 gives 4100; floating point would give 4099.
     """
     c = as_col(c)
-    d = F.when(c.rlike(DECIMAL_TEXT), F.try_cast(c, "decimal(30,8)"))
-    return F.try_cast(F.round(d * F.lit(factor), 0), type_name)
+    d = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(30,8)"))
+    return F.round(d * F.lit(factor), 0).try_cast(type_name)
 
 
 def flag_text(c: Column | str, true_value: str = "1", false_value: str = "0") -> Column:
@@ -58,4 +58,4 @@ def flag_text(c: Column | str, true_value: str = "1", false_value: str = "0") ->
 
 def round_half_up(c: Column | str, places: int, type_name: str = "double") -> Column:
     """Round half up via DECIMAL so that binary fractions do not tip the result."""
-    return F.round(F.try_cast(as_col(c), "decimal(38,12)"), places).cast(type_name)
+    return F.round(as_col(c).try_cast("decimal(38,12)"), places).cast(type_name)

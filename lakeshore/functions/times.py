@@ -31,7 +31,7 @@ def parse_timestamp(c: Column | str, formats: tuple[str, ...] = ORDER_TIMESTAMP_
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    return F.try_to_date(as_col(c), F.lit(fmt))
+    return F.try_to_date(as_col(c), fmt)
 
 
 def epoch_seconds_to_date(c: Column | str) -> Column:

@@ -1,0 +1,79 @@
+"""Order-dependent numbering without a single-partition window.
+
+``ordered_scan`` numbers rows in a total order and carries running maxima
+across that order.  Rows are range-partitioned on the order (balanced by
+sampling, so a frequent value does not overload one task), each partition is
+scanned in order with pandas, and only one summary row per partition - count
+and maxima - travels to the driver to compute every partition's offsets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from lakeshore.session import shared_root
+
+
+def ensure_checkpoint_dir(spark) -> None:
+    """Point Spark's reliable checkpoints at the shared root if nothing is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
+def ordered_scan(df: DataFrame, order: Sequence[str], index: str = "idx", start: int = 1,
+                 running_max: dict[str, str] | None = None) -> DataFrame:
+    """Adds ``index`` (``start``, ``start``+1, ... in ``order``) and, for each
+    ``out: col`` of ``running_max`` (a LONG column), the maximum of ``col``
+    over this row and all rows before it."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    running_max = running_max or {}
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    pid = F.spark_partition_id().alias("_p")
+    summary = ranged.groupBy(pid).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.max(c).alias(f"_m_{o}") for o, c in running_max.items()]
+    ).collect()
+    offsets: dict[int, int] = {}
+    carries: dict[int, dict[str, int | None]] = {}
+    total = 0
+    best: dict[str, int | None] = {o: None for o in running_max}
+    for row in sorted(summary, key=lambda r: r["_p"]):
+        offsets[row["_p"]] = total
+        carries[row["_p"]] = dict(best)
+        total += row["_n"]
+        for o in running_max:
+            m = row[f"_m_{o}"]
+            if m is not None and (best[o] is None or m > best[o]):
+                best[o] = m
+
+    fields = list(ranged.schema.fields) + [StructField(index, LongType(), False)]
+    fields += [StructField(o, LongType(), True) for o in running_max]
+    out_schema = StructType(fields)
+
+    def scan(batches):
+        import numpy as np
+        from pyspark import TaskContext
+
+        p = TaskContext.get().partitionId()
+        pos = offsets.get(p, 0) + start
+        carry = dict(carries.get(p, {o: None for o in running_max}))
+        for pdf in batches:
+            n = len(pdf)
+            pdf[index] = np.arange(pos, pos + n, dtype="int64")
+            pos += n
+            for o, c in running_max.items():
+                vals = pdf[c].astype("float64")
+                if carry[o] is not None:
+                    vals = np.fmax(vals, float(carry[o]))
+                cm = vals.cummax()
+                pdf[o] = cm.astype("Int64")
+                last = cm.iloc[-1] if n else None
+                if last is not None and not np.isnan(last):
+                    carry[o] = int(last)
+            yield pdf
+
+    return ranged.mapInPandas(scan, out_schema)
