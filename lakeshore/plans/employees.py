@@ -351,3 +351,22 @@ def employee_cdc_propagate(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = history.read_changes(spark, path, start=1)
     empty = changes.select(*COLUMNS).limit(0)
     return history.apply_changes(empty, changes, KEY, COLUMNS)
+
+
+def employee_change_stream(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
+    """The employee change rows from ``start`` on, streamed into a checkpointed sink."""
+    from lakeshore.streaming.changes import stream_changes_to
+
+    path = build_change_table(spark, tables_dir)
+    out = stream_changes_to(spark, path, workspace(spark, "employee_change_stream"), start=start,
+                            columns=CHANGE_COLUMNS)
+    return out.select(*CHANGE_COLUMNS)
+
+
+def employee_stream_ignore_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New row images of the employee table, streamed although it is updated and deleted from."""
+    from lakeshore.streaming.changes import stream_new_images_to
+
+    path = build_change_table(spark, tables_dir)
+    return stream_new_images_to(spark, path, workspace(spark, "employee_stream_ignore_changes"),
+                                COLUMNS + ["_commit_version"], start=1)
