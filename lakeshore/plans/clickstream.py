@@ -287,3 +287,29 @@ def clickstream_payload_schema(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("payloads"),
         F.count_if(F.col("v").isNull()).alias("invalid_payloads"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+_DECODED_SQL = """
+    SELECT topic, "partition", "offset", "timestamp",
+           CASE WHEN json_valid(decode(from_base64(value)))
+                THEN decode(from_base64(value)) END AS payload
+    FROM click_envelopes
+"""
+
+TOPIC_COUNTS_SQL = "SELECT topic, count(*) AS records FROM click_envelopes GROUP BY topic"
+
+EVENT_NAME_COUNTS_SQL = f"""
+    SELECT payload ->> '$.event_name' AS event_name, count(*) AS events,
+           round(avg(TRY_CAST(payload ->> '$.ecommerce.purchase_revenue_in_usd' AS DECIMAL(30,10))), 2)
+               AS avg_revenue
+    FROM ({_DECODED_SQL}) GROUP BY 1
+"""
+
+DISTINCT_RECORDS_SQL = f"""
+    SELECT DISTINCT topic, "partition", "offset", make_timestamp("timestamp" * 1000) AS record_ts,
+           payload ->> '$.user_id' AS user_id, payload ->> '$.event_name' AS event_name,
+           TRY_CAST(payload ->> '$.event_timestamp' AS BIGINT) AS event_timestamp,
+           TRY_CAST(payload ->> '$.ecommerce.purchase_revenue_in_usd' AS DOUBLE) AS purchase_revenue_in_usd
+    FROM ({_DECODED_SQL})
+"""

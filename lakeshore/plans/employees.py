@@ -370,3 +370,46 @@ def employee_stream_ignore_changes(spark: SparkSession, tables_dir: str) -> Data
     path = build_change_table(spark, tables_dir)
     return stream_new_images_to(spark, path, workspace(spark, "employee_stream_ignore_changes"),
                                 COLUMNS + ["_commit_version"], start=1)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+_WHOLE = ("CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+          "AND TRY_CAST({c} AS DECIMAL(38,6)) = floor(TRY_CAST({c} AS DECIMAL(38,6))) "
+          "THEN TRY_CAST(TRY_CAST({c} AS DECIMAL(38,6)) AS BIGINT) END")
+
+_PARSED_FEED_SQL = f"""
+    SELECT {_WHOLE.format(c='EmployeeID')} AS EmployeeID, FirstName, upper(Country) AS Country, Department,
+           {_WHOLE.format(c='Salary')} AS Salary, try_strptime(HireDate, '%Y-%m-%d')::DATE AS HireDate,
+           lower(Operation) AS Operation, try_strptime(ProcessDate, '%Y-%m-%d')::DATE AS ProcessDate
+    FROM staff_feed
+"""
+
+COUNTRY_TOTALS_SQL = f"""
+    SELECT Country, count(*) AS TotalEmployees, sum(Salary) AS TotalSalary
+    FROM ({_PARSED_FEED_SQL}) WHERE EmployeeID IS NOT NULL GROUP BY Country
+"""
+
+DEPARTMENT_PAYROLL_SQL = f"""
+    SELECT Department, sum(Salary) AS TotalSalary
+    FROM ({_PARSED_FEED_SQL}) WHERE EmployeeID IS NOT NULL GROUP BY Department
+"""
+
+EMPLOYEE_QUALITY_SQL = f"""
+    WITH t AS (
+        SELECT count(*) AS n,
+               count(*) FILTER (WHERE NOT coalesce(Country IN ('US', 'GR'), false)) AS f1,
+               count(*) FILTER (WHERE NOT coalesce(Salary > 0, false)) AS f2,
+               count(*) FILTER (WHERE EmployeeID IS NULL) AS f3
+        FROM ({_PARSED_FEED_SQL}))
+    SELECT 'check_country' AS rule, 'warn' AS action, n AS input_records, f1 AS failed_records,
+           round(100.0 * f1 / n, 1) AS failed_pct, n - f3 AS output_records FROM t
+    UNION ALL SELECT 'check_salary', 'warn', n, f2, round(100.0 * f2 / n, 1), n - f3 FROM t
+    UNION ALL SELECT 'check_null_id', 'drop', n, f3, round(100.0 * f3 / n, 1), n - f3 FROM t
+"""
+
+CURRENT_EMPLOYEES_SQL = f"""
+    SELECT EmployeeID, FirstName, Country, Department, Salary, HireDate, ProcessDate
+    FROM (SELECT DISTINCT * FROM ({_PARSED_FEED_SQL}) WHERE EmployeeID IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY EmployeeID ORDER BY ProcessDate DESC) = 1
+        AND Operation <> 'delete'
+"""

@@ -154,3 +154,59 @@ def country_code_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = read_table(spark, tables_dir, "country_lookup")
     return c.agg(F.map_from_entries(F.collect_list(F.struct("country_abbreviation", "country_name")))
                  .alias("country_map"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
+MASKED_EMAIL_SQL = """
+    SELECT id, name, CASE WHEN email IS NOT NULL THEN left(email, 1) || '****' || right(email, 4) END
+           AS masked_email
+    FROM staff_directory
+"""
+
+EMAIL_DOMAIN_SQL = """
+    SELECT id, CASE WHEN email IS NOT NULL THEN '****@' || split_part(email, '@', -1) END AS email
+    FROM staff_directory
+"""
+
+REDACTED_STAFF_SQL = """
+    SELECT id, name, 'REDACTED' AS email, CAST(NULL AS INTEGER) AS salary, region FROM staff_directory
+"""
+
+NORTH_STAFF_SQL = "SELECT * FROM staff_directory WHERE region = 'North'"
+
+POLICY_STAFF_SQL = "SELECT id, name, email, -1 AS salary, region FROM staff_directory WHERE region = 'North'"
+
+RECENT_AUDIT_EVENTS_SQL = """
+    SELECT event_time, event_id, user_identity.email AS email, service_name, action_name, request_params
+    FROM audit_log ORDER BY event_time DESC, event_id DESC LIMIT 10
+"""
+
+TABLE_ACCESS_SQL = """
+    SELECT event_time, event_id, user_identity.email AS email, action_name, succeeded
+    FROM audit_log
+    WHERE request_params['full_name_arg'] = 'main_prod.hr.staff'
+      AND event_time > TIMESTAMPTZ '2026-03-20 00:00:00+00' - INTERVAL 24 HOURS
+      AND event_time <= TIMESTAMPTZ '2026-03-20 00:00:00+00'
+"""
+
+ACTIVITY_SUMMARY_SQL = """
+    SELECT user_identity.email AS email, count(*) AS events,
+           count(DISTINCT request_params['full_name_arg']) AS tables_touched,
+           count(*) FILTER (WHERE succeeded = false) AS failed,
+           count(*) FILTER (WHERE action_name = 'deleteTable') AS drops
+    FROM audit_log
+    WHERE event_time > TIMESTAMPTZ '2026-03-31 00:00:00+00' - INTERVAL 7 DAYS
+      AND event_time <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+    GROUP BY 1
+"""
+
+DAILY_USAGE_SQL = """
+    SELECT usage_date, CAST(sum(usage_quantity) AS DECIMAL(28,2)) AS total_usage FROM billing_usage
+    WHERE usage_date > DATE '2026-03-15' - INTERVAL 30 DAYS AND usage_date <= DATE '2026-03-15'
+    GROUP BY 1
+"""
+
+USAGE_BY_SKU_SQL = """
+    SELECT usage_date, sku_name, CAST(sum(usage_quantity) AS DECIMAL(28,2)) AS total_usage
+    FROM billing_usage GROUP BY 1, 2
+"""
