@@ -40,7 +40,10 @@ def copy_into(spark: SparkSession, source_dir: str, target: str, fmt: str, schem
     the loaded paths by an anti join; only the list of new files reaches the
     driver.
     """
-    listing = list_files(spark, source_dir, glob).select(_normalized(F.col("path")).alias("path"))
+    try:
+        listing = list_files(spark, source_dir, glob).select(_normalized(F.col("path")).alias("path"))
+    except AnalysisException:  # the landing folder does not exist yet: nothing to load
+        return spark.createDataFrame([(0, 0, 0, 0)], METRICS_SCHEMA)
     done = None if force else loaded_files(spark, target)
     new = listing if done is None else listing.join(done, listing["path"] == done[SOURCE_COLUMN], "left_anti")
     paths = sorted(r["path"] for r in new.collect())
