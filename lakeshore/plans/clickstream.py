@@ -90,21 +90,24 @@ def clickstream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(parsed, f"{ws}/parsed")
 
 
-def drop_redeliveries(envelopes: DataFrame) -> DataFrame:
-    """One envelope per (topic, partition, offset); redeliveries are exact copies.
-
-    Done on the raw envelopes, before decoding, so copies are never parsed.
-    The aggregate pre-combines copies on each partition before the shuffle.
+def drop_redeliveries(records: DataFrame) -> DataFrame:
+    """One row per bus record, identified by (topic, partition, offset).
+
+    Redeliveries are exact copies of the whole envelope, so after decoding
+    they are equal in every projected column too, and a hash ``distinct`` over
+    the columns a job needs removes them.  Jobs filter and project first, so
+    the shuffle carries only those few columns, never the base64 payload; each
+    partition drops its own copies before the shuffle.
     """
-    return envelopes.dropDuplicates(list(RECORD_ID))
+    return records.distinct()
 
 
 def clickstream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bus record once, with its decoded columns."""
-    unique = drop_redeliveries(read_table(spark, tables_dir, ENVELOPES_TABLE))
-    return decoded_events(unique).select(
+    events = decoded_events(read_table(spark, tables_dir, ENVELOPES_TABLE))
+    return drop_redeliveries(events.select(
         *RECORD_ID, "record_ts", "user_id", "event_name", "event_timestamp", "purchase_revenue_in_usd"
-    )
+    ))
 
 
 def _items(envelopes: DataFrame, outer: bool) -> DataFrame:
@@ -197,12 +200,14 @@ def clickstream_event_flatten(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def revenue_by_state(events: DataFrame) -> DataFrame:
-    """Daily orders, distinct buyers and revenue per state from finalized events.
+    """Daily orders, distinct buyers and revenue per state from finalized events,
+    each bus record counted once.
 
     Revenue is summed as DECIMAL and rounded half up, so the result does not
     depend on the order rows are added in.
     """
-    finals = events.filter(F.col("event_name") == "finalize")
+    finals = drop_redeliveries(events.filter(F.col("event_name") == "finalize").select(
+        *RECORD_ID, "geo_state", "event_timestamp", "user_id", "purchase_revenue_in_usd"))
     return finals.groupBy(
         "geo_state", epoch_micros_to_date("event_timestamp").alias("event_date")
     ).agg(
@@ -215,17 +220,19 @@ def revenue_by_state(events: DataFrame) -> DataFrame:
 
 def clickstream_revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase revenue and buyers per state and day, each bus record counted once."""
-    unique = drop_redeliveries(read_table(spark, tables_dir, ENVELOPES_TABLE))
-    return revenue_by_state(decoded_events(unique))
+    return revenue_by_state(decoded_events(read_table(spark, tables_dir, ENVELOPES_TABLE)))
 
 
 def arrival_lag(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Per event date: events, events that reached the bus late, and the longest delay.
+    """Per event date: events, events that reached the bus late, and the longest
+    delay, each bus record counted once.
 
     The delay is record time minus event time in whole seconds, truncated.
     """
     lag = F.expr("(unix_micros(record_ts) - event_timestamp) div 1000000")
-    timed = events.filter(F.col("event_timestamp").isNotNull()).select(
+    unique = drop_redeliveries(events.filter(F.col("event_timestamp").isNotNull()).select(
+        *RECORD_ID, "record_ts", "event_timestamp"))
+    timed = unique.select(
         epoch_micros_to_date("event_timestamp").alias("event_date"), lag.alias("lag_seconds")
     )
     return timed.groupBy("event_date").agg(
@@ -236,8 +243,8 @@ def arrival_lag(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
 
 
 def clickstream_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    unique = drop_redeliveries(read_table(spark, tables_dir, ENVELOPES_TABLE))
-    return arrival_lag(decoded_events(unique))
+    """Per event date: events, late arrivals (over an hour) and the longest delay, each record once."""
+    return arrival_lag(decoded_events(read_table(spark, tables_dir, ENVELOPES_TABLE)))
 
 
 def write_by_event_date(events: DataFrame, path: str) -> None:

@@ -24,7 +24,7 @@ from lakeshore.functions.util import fail_if
 from lakeshore.operators import history
 from lakeshore.operators.mutations import Clause, merge, src, upsert
 from lakeshore.operators.quality import Rule, enforce, quality_report
-from lakeshore.operators.sequence import ordered_scan
+from lakeshore.operators.sequence import next_in_order, ordered_scan
 from lakeshore.session import workspace
 from lakeshore.sources.tables import read_table, write_table
 
@@ -144,10 +144,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """SCD type 2: one row per new or update change with ``[__START_AT, __END_AT)``.
 
     The end is the date of the employee's next change of any kind, delete
-    included, so ``lead`` runs before deletes are removed.
+    included, so it is found before deletes are removed.  The scan is range
+    partitioned on (employee, date), so an employee with very many changes is
+    spread over several tasks.
     """
-    w = Window.partitionBy("EmployeeID").orderBy("ProcessDate")
-    with_end = changes.withColumn("__END_AT", F.lead("ProcessDate").over(w))
+    with_end = next_in_order(changes, "EmployeeID", "ProcessDate", "__END_AT")
     return with_end.filter(F.col("Operation") != "delete").select(
         *[c for c in COLUMNS if c != "ProcessDate"],
         F.col("ProcessDate").alias("__START_AT"), "__END_AT",

@@ -18,7 +18,7 @@ from lakeshore.operators.mutations import (Clause, SchemaMismatch, delete_where,
                                            upsert)
 from lakeshore.operators.policies import ColumnMask, RowFilter, apply_policies
 from lakeshore.operators.quality import Rule, enforce, quality_report
-from lakeshore.operators.sequence import ordered_scan
+from lakeshore.operators.sequence import next_in_order, ordered_scan
 
 
 def test_merge_conditional_counts(spark):
@@ -196,3 +196,15 @@ def test_row_filter_and_mask_combinations(spark, groups, expected):
     assert (regions == {"North"}) == (expected[0] == "North")
     salaries = {r["salary"] for r in out}
     assert (salaries == {-1}) == (expected[1] == -1)
+
+
+def test_next_in_order_matches_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    # Made-up sequence: key 0 holds most rows, so it spans several partitions.
+    rows = [(0 if i % 4 else i % 13, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, t long").repartition(6)
+    got = sorted(tuple(r) for r in next_in_order(df, "k", "t", "nxt").collect())
+    want = sorted(tuple(r) for r in df.withColumn(
+        "nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t"))).collect())
+    assert got == want
