@@ -248,7 +248,9 @@ def version_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
 
     A version changes an employee only when it brings a change dated after all
     that employee's changes in earlier versions; the previous such change is
-    the old state.  Computed with windows per employee, not a loop over versions.
+    the old state.  Computed with windows per employee, not a loop over
+    versions.  The windows run after the per-(employee, version) aggregate, so
+    even the busiest employee contributes at most one row per change file.
     """
     tagged = changes.join(versions.select("source_file", "_commit_version"), "source_file")
     distinct = distinct_changes(tagged, F.col("_commit_version"))

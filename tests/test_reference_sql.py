@@ -15,6 +15,7 @@ CASES = [
     (orders.orders_dedup_by_id, orders.FIRST_LANDED_ORDERS_SQL),
     (orders.orders_recent_window, orders.RECENT_ORDERS_SQL),
     (orders.order_rescue_typed, orders.RESCUED_ORDERS_SQL),
+    (orders.orders_late_arrivals, orders.LATE_ARRIVALS_SQL),
     (clickstream.clickstream_dedup, clickstream.DISTINCT_RECORDS_SQL),
     (events.clickstream_topic_counts, clickstream.TOPIC_COUNTS_SQL),
     (events.clickstream_running_counts, clickstream.EVENT_NAME_COUNTS_SQL),
