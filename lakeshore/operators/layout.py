@@ -84,29 +84,48 @@ def cluster(df: DataFrame, target: str, keys: Sequence[str] | None,
     return spark.read.parquet(target)
 
 
-def range_buckets(df: DataFrame, column: str, buckets: int, sample_rows: int = 100_000) -> list:
-    """Up to ``buckets - 1`` boundary values of ``column`` from a bounded sample.
+def range_boundaries(df: DataFrame, columns: Sequence[str], buckets: int,
+                     sample_rows: int = 100_000) -> dict[str, list]:
+    """Per column, up to ``buckets - 1`` boundary values from one bounded sample.
 
-    Works for any orderable type, text included.  The sample is capped at
-    about ``sample_rows`` rows, so the boundary list is small whatever the
-    table size.
+    Works for any orderable type, text included.  One pass counts the rows and
+    one pass draws a sample of about ``sample_rows`` rows for all columns at
+    once, so the boundary lists stay small whatever the table size.
     """
     total = df.count()
     fraction = min(1.0, sample_rows / max(total, 1))
-    values = df.select(column).where(F.col(column).isNotNull()).sample(fraction=fraction, seed=17)
-    ordered = sorted(r[0] for r in values.collect())
-    if not ordered:
-        return []
-    cuts = {ordered[min(len(ordered) - 1, (i * len(ordered)) // buckets)] for i in range(1, buckets)}
-    return sorted(cuts)
-
-
-def bucket_of(column: str, boundaries: list) -> Column:
-    """Number of boundaries below the value (NULL goes to bucket 0)."""
+    sample = df.select(*columns).sample(fraction=fraction, seed=17).collect()
+    out = {}
+    for i, c in enumerate(columns):
+        ordered = sorted(r[i] for r in sample if r[i] is not None)
+        if not ordered:
+            out[c] = []
+            continue
+        distinct = sorted(set(ordered))
+        if len(distinct) <= buckets:
+            # Few values: each gets its own bucket, so a rare value is not
+            # mixed into the bucket of a frequent neighbour.
+            out[c] = distinct[1:]
+            continue
+        cuts = {ordered[min(len(ordered) - 1, (j * len(ordered)) // buckets)] for j in range(1, buckets)}
+        out[c] = sorted(cuts)
+    return out
+
+
+def bucket_of(column: str, boundaries: list, bits: int) -> Column:
+    """The value's range bucket, spread over ``0 .. 2**bits - 1``.
+
+    The bucket is the number of boundaries at or below the value (NULL goes to
+    bucket 0).  A column with few distinct values has few buckets; scaling
+    them to the full width makes its high bits count in the Z-value as much
+    as any other column's.
+    """
     if not boundaries:
         return F.lit(0)
     arr = F.array(*[F.lit(b) for b in boundaries])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < F.col(column))), F.lit(0))
+    raw = F.coalesce(F.size(F.filter(arr, lambda b: b <= F.col(column))), F.lit(0))
+    width = len(boundaries) + 1
+    return F.floor(raw * F.lit(2 ** bits) / F.lit(width)).cast("long")
 
 
 def interleave(buckets: Sequence[Column], bits: int) -> Column:
@@ -131,7 +150,8 @@ def zorder(df: DataFrame, target: str, columns: Sequence[str], num_files: int |
     if len(columns) > 3:
         raise ValueError("Z-order on more than three columns gives little locality")
     n = num_files or spark.sparkContext.defaultParallelism
-    buckets = [bucket_of(c, range_buckets(df, c, 2 ** bits)) for c in columns]
+    bounds = range_boundaries(df, columns, 2 ** bits)
+    buckets = [bucket_of(c, bounds[c], bits) for c in columns]
     z = interleave(buckets, bits)
     laid = df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
     laid.write.mode("overwrite").parquet(target)

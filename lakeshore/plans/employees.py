@@ -306,11 +306,11 @@ def employee_snapshot_as_of_version(spark: SparkSession, tables_dir: str, versio
     """The employee table as of ``version``; a version beyond the last raises."""
     path = build_change_table(spark, tables_dir)
     changes = history.load_changes(spark, path)
-    last = history.version_range(changes)[1] or 0
-    # Versions that changed nothing have no rows of their own; the number of
-    # change files bounds the versions that exist.
-    files = feed(spark, tables_dir).select("source_file").distinct().count()
-    if version > max(last, files) or version < 0:
+    # Versions that changed nothing have no rows of their own; the version
+    # table (one row per change file) says which versions exist.
+    versions = spark.read.parquet(path.rsplit("/", 1)[0] + "/versions")
+    last = versions.agg(F.max("_commit_version")).first()[0] or 0
+    if version > last or version < 0:
         raise history.VersionNotAvailable(f"version {version} does not exist")
     return history.snapshot_as_of(changes, KEY, COLUMNS, version, check=False)
 

@@ -109,3 +109,20 @@ def test_check_constraint_blocks_the_write(spark, tables):
     import os
 
     assert not os.path.exists(os.path.join(target.replace("file:", ""), "_SUCCESS"))
+
+
+def test_zorder_point_filters_touch_a_minority_of_files(spark, tables):
+    orders = spark.read.parquet(f"{tables}/order_drops.parquet")
+    path = f"{workspace(spark, 'test_zorder')}/orders"
+    layout.zorder(orders, path, ["customer_id", "notifications", "order_id"], num_files=32)
+    total = orders.count()
+    for column in ("customer_id", "order_id", "notifications"):
+        # A value held by most rows is in most files whatever the layout; probe
+        # the median of the values that hold less than a tenth of the rows.
+        counts = orders.where(F.col(column).isNotNull()).groupBy(column).count().collect()
+        values = sorted(r[0] for r in counts if r["count"] * 10 < total)
+        value = values[len(values) // 2]
+        stats = layout.file_statistics(spark, path, column)
+        files = stats.count()
+        hit = stats.filter((F.col("min_value") <= value) & (F.col("max_value") >= value)).count()
+        assert hit * 2 < files, (column, value, hit, files)
