@@ -131,13 +131,18 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[
     return j.select(F.explode(images).alias("c")).select("c.row.*", "c._change_type")
 
 
-def restore(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], version: int) -> DataFrame:
+def restore(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], version: int,
+            last: int | None = None) -> DataFrame:
     """Change rows of a new version whose contents equal ``version``.
 
     Compares the current (last) version with the requested one; restoring the
-    current version gives no rows.  The rows carry version last + 1.
+    current version gives no rows.  The rows carry version last + 1.  ``last``
+    is the table's last version when versions without changes exist after the
+    last change row.
     """
     lo, hi = version_range(changes)
+    if last is not None:
+        hi = max(hi or 0, last)
     if hi is None or version > hi or version < lo:
         raise VersionNotAvailable(f"version {version} is outside the history [{lo}, {hi}]")
     current = snapshot_as_of(changes, keys, columns, hi, check=False)

@@ -281,6 +281,16 @@ def version_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
     return out.join(commit, "_commit_version").select(*CHANGE_COLUMNS)
 
 
+def last_version(spark: SparkSession, changes_path: str) -> int:
+    """The last version, from the version table written beside the changes.
+
+    Versions that changed nothing have no change rows, so the change table
+    alone cannot tell.
+    """
+    versions = spark.read.parquet(changes_path.rsplit("/", 1)[0] + "/versions")
+    return int(versions.agg(F.max("_commit_version")).first()[0] or 0)
+
+
 def build_change_table(spark: SparkSession, tables_dir: str) -> str:
     """Write the employee change table, one folder per version; returns its path."""
     ws = workspace(spark, "employee_history")
@@ -306,11 +316,7 @@ def employee_snapshot_as_of_version(spark: SparkSession, tables_dir: str, versio
     """The employee table as of ``version``; a version beyond the last raises."""
     path = build_change_table(spark, tables_dir)
     changes = history.load_changes(spark, path)
-    # Versions that changed nothing have no rows of their own; the version
-    # table (one row per change file) says which versions exist.
-    versions = spark.read.parquet(path.rsplit("/", 1)[0] + "/versions")
-    last = versions.agg(F.max("_commit_version")).first()[0] or 0
-    if version > last or version < 0:
+    if version > last_version(spark, path) or version < 0:
         raise history.VersionNotAvailable(f"version {version} does not exist")
     return history.snapshot_as_of(changes, KEY, COLUMNS, version, check=False)
 
@@ -320,7 +326,8 @@ def employee_snapshot_as_of_timestamp(spark: SparkSession, tables_dir: str,
     """The employee table as of the latest version committed at or before ``as_of``."""
     path = build_change_table(spark, tables_dir)
     changes = history.load_changes(spark, path)
-    version = history.version_at(changes, utc_timestamp_lit(as_of))
+    versions = spark.read.parquet(path.rsplit("/", 1)[0] + "/versions")
+    version = history.version_at(versions, utc_timestamp_lit(as_of))
     return history.snapshot_as_of(changes, KEY, COLUMNS, version, check=False)
 
 
@@ -332,7 +339,7 @@ def employee_restore_version(spark: SparkSession, tables_dir: str, version: int
     """
     path = build_change_table(spark, tables_dir)
     changes = history.load_changes(spark, path)
-    restored = history.restore(changes, KEY, COLUMNS, version)
+    restored = history.restore(changes, KEY, COLUMNS, version, last=last_version(spark, path))
     restored = write_table(restored, f"{workspace(spark, 'employee_restore')}/changes")
     stamped = restored.withColumn("_commit_timestamp", F.current_timestamp())
     history.write_changes(stamped.select(*CHANGE_COLUMNS), path, mode="append")
