@@ -34,6 +34,17 @@ PAYLOAD_SCHEMA = (
 FLAT_ITEM_TYPE = "ARRAY<STRUCT<item_id: STRING, price_in_usd: DOUBLE, quantity: BIGINT>>"
 
 
+def parse_json_struct(text: Column, ddl: str) -> Column:
+    """``text`` parsed into the struct ``ddl``; every field NULL unless the
+    whole text is valid JSON.
+
+    A truncated document would otherwise yield the fields read before the
+    break.  The validity test gates the text, not the struct, so the parse
+    runs once per row however many fields are read.
+    """
+    return F.from_json(F.when(F.try_parse_json(text).isNotNull(), text), ddl)
+
+
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Envelope columns plus ``record_ts``, ``decoded_key`` and ``payload_json``."""
     return envelopes.select(
@@ -47,11 +58,11 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
 def parse_payload(decoded: DataFrame) -> DataFrame:
     """Adds ``payload``: the JSON text parsed into the declared struct.
 
-    Invalid JSON leaves every field NULL; missing fields and JSON null give
-    NULL; field names are case-sensitive.  Only the fields a query uses are
+    Invalid JSON (such as a truncated payload) leaves every field NULL;
+    missing fields and JSON null give NULL; field names are case-sensitive.  Only the fields a query uses are
     parsed, because the optimizer prunes the schema of ``from_json``.
     """
-    return decoded.withColumn("payload", F.from_json("payload_json", PAYLOAD_SCHEMA))
+    return decoded.withColumn("payload", parse_json_struct(F.col("payload_json"), PAYLOAD_SCHEMA))
 
 
 def payload_columns() -> list[Column]:
@@ -170,10 +181,7 @@ def flatten_routes(decoded: DataFrame) -> DataFrame:
             F.try_variant_get(v, "$.items", FLAT_ITEM_TYPE).alias("items"),
         )
 
-    s = F.from_json(
-        text,
-        "user_id STRING, event_name STRING, event_timestamp STRING, items " + FLAT_ITEM_TYPE,
-    )
+    s = parse_json_struct(text, "user_id STRING, event_name STRING, event_timestamp STRING, items " + FLAT_ITEM_TYPE)
 
     def struct_route():
         return F.struct(

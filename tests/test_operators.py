@@ -208,3 +208,24 @@ def test_next_in_order_matches_lead_with_a_hot_key(spark):
     want = sorted(tuple(r) for r in df.withColumn(
         "nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t"))).collect())
     assert got == want
+
+
+def test_truncated_payload_gives_no_fields(spark):
+    import base64
+
+    from lakeshore.plans.clickstream import decoded_events, flatten_routes, decode_envelopes
+
+    # Made-up bus records: one whole payload, one cut off inside its item list.
+    whole = '{"user_id":"u1","event_name":"cart","event_timestamp":5,"items":[{"item_id":"a","quantity":2}]}'
+    cut = '{"user_id":"u2","event_name":"cart","event_timestamp":6,"items":[{"item_id":"b","qua'
+    def enc(s):
+        return base64.b64encode(s.encode()).decode()
+
+    env = spark.createDataFrame([(enc("u1"), 1, 0, 1000, "clickstream", enc(whole)),
+                                 (None, 2, 0, 2000, "clickstream", enc(cut))],
+                                "key string, offset long, partition long, timestamp long, topic string, value string")
+    rows = {r["offset"]: r for r in decoded_events(env).collect()}
+    assert (rows[1]["event_name"], rows[1]["item_count"], rows[1]["decoded_key"]) == ("cart", 1, "u1")
+    assert rows[2]["event_name"] is None and rows[2]["user_id"] is None and rows[2]["item_count"] is None
+    flat = {r["record_ts"].second: r for r in flatten_routes(decode_envelopes(env)).collect()}
+    assert flat[1]["event_timestamp"] == "5" and flat[2]["items"] is None
