@@ -52,8 +52,13 @@ def json_file_lines(spark: SparkSession, source: str, root: str | None, max_file
 
 
 def stream_json_evolving(spark: SparkSession, source: str, tables: str, declared: list[tuple[str, str]],
-                         root: str | None = None, max_restarts: int = 5) -> DataFrame:
-    """Stream JSON files into ``tables``/rows with a stored, growing schema."""
+                         root: str | None = None, max_restarts: int = 5, max_files: int = 64) -> DataFrame:
+    """Stream JSON files into ``tables``/rows with a stored, growing schema.
+
+    A micro-batch that meets a new field fails as a whole and is read again,
+    with the wider schema, after the restart; ``max_files`` bounds how much
+    is read again.
+    """
     sink = f"{tables}/rows"
     checkpoint = f"{tables}/_checkpoint"
     schema_path = f"{tables}/_checkpoint_schema"
@@ -74,7 +79,8 @@ def stream_json_evolving(spark: SparkSession, source: str, tables: str, declared
             out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
         try:
-            run_available(json_file_lines(spark, source, root), checkpoint, foreach_batch=write)
+            run_available(json_file_lines(spark, source, root, max_files=max_files), checkpoint,
+                          foreach_batch=write)
             break
         except Exception as err:  # the stream wraps the batch error
             if MARKER not in str(err):
