@@ -79,9 +79,10 @@ def ordered_scan(df: DataFrame, order: Sequence[str], index: str = "idx", start:
     return ranged.mapInPandas(scan, out_schema)
 
 
-def next_in_order(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
-    """Adds ``out``: the ``order`` value of the next row of the same ``key``
-    (NULL for a key's last row), like ``lead`` over a window by key.
+def next_in_order(df: DataFrame, key: str, order: str, out: str, value: str | None = None) -> DataFrame:
+    """Adds ``out``: the ``value`` (by default the ``order`` value) of the next
+    row of the same ``key`` (NULL for a key's last row), like ``lead`` over a
+    window by key.
 
     Unlike a window partitioned by key, a key holding a large share of the rows
     is spread over several range partitions: each partition is scanned in
@@ -92,17 +93,19 @@ def next_in_order(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     ranged = df.repartitionByRange(key, order).sortWithinPartitions(key, order).checkpoint()
+    value = value or order
     firsts = ranged.groupBy(F.spark_partition_id().alias("_p")).agg(
-        F.min(F.struct(F.col(key).alias("k"), F.col(order).alias("o"))).alias("first")).collect()
-    by_partition = {r["_p"]: (r["first"]["k"], r["first"]["o"]) for r in firsts}
+        F.min(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v"))).alias("first")
+    ).collect()
+    by_partition = {r["_p"]: (r["first"]["k"], r["first"]["v"]) for r in firsts}
     following: dict[int, tuple | None] = {}
     upcoming = None
     for p in range(ranged.rdd.getNumPartitions() - 1, -1, -1):
         following[p] = upcoming
         if p in by_partition:
             upcoming = by_partition[p]
-    order_type = ranged.schema[order].dataType
-    out_schema = StructType(list(ranged.schema.fields) + [StructField(out, order_type, True)])
+    value_type = ranged.schema[value].dataType
+    out_schema = StructType(list(ranged.schema.fields) + [StructField(out, value_type, True)])
 
     def scan(batches):
         import pandas as pd
@@ -116,7 +119,7 @@ def next_in_order(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
             if len(pdf) == 0:
                 continue
             same = pdf[key].shift(-1) == pdf[key]
-            pdf[out] = pdf[order].shift(-1).where(same, None)
+            pdf[out] = pdf[value].shift(-1).where(same, None)
             held = pdf.iloc[-1:].drop(columns=[out])
             yield pdf.iloc[:-1]
         if held is not None:

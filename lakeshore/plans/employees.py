@@ -160,6 +160,25 @@ def employee_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validity_intervals(distinct_changes(feed(spark, tables_dir)))
 
 
+def salary_history(intervals: DataFrame) -> DataFrame:
+    """Per employee version: its salary, the salary of the version before, and the change.
+
+    The previous version is found with the same range-partitioned scan as the
+    interval ends, ordered backwards in time.
+    """
+    backwards = intervals.withColumn("_back", -F.unix_date("__START_AT"))
+    prev = next_in_order(backwards, "EmployeeID", "_back", "previous_salary", value="Salary")
+    return prev.select(
+        "EmployeeID", "__START_AT", "__END_AT", "Salary", "previous_salary",
+        (F.col("Salary") - F.col("previous_salary")).alias("salary_change"),
+    )
+
+
+def employee_salary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary of every employee version with the change from the version before."""
+    return salary_history(employee_scd2(spark, tables_dir))
+
+
 def employee_current_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headcount and payroll per country over current employees only."""
     return totals_by_country(employee_scd1(spark, tables_dir))
@@ -417,6 +436,20 @@ EMPLOYEE_QUALITY_SQL = f"""
     UNION ALL SELECT 'check_null_id', 'drop', n, f3, round(100.0 * f3 / n, 1), n - f3 FROM t
 """
 
+SALARY_HISTORY_SQL = f"""
+    WITH c AS (
+        SELECT * FROM (SELECT DISTINCT * FROM ({_PARSED_FEED_SQL}) WHERE EmployeeID IS NOT NULL)),
+    v AS (
+        SELECT EmployeeID, ProcessDate AS __START_AT,
+               lead(ProcessDate) OVER (PARTITION BY EmployeeID ORDER BY ProcessDate) AS __END_AT,
+               Salary, Operation
+        FROM c)
+    SELECT EmployeeID, __START_AT, __END_AT, Salary,
+           lag(Salary) OVER (PARTITION BY EmployeeID ORDER BY __START_AT) AS previous_salary,
+           Salary - lag(Salary) OVER (PARTITION BY EmployeeID ORDER BY __START_AT) AS salary_change
+    FROM v WHERE Operation <> 'delete'
+"""
+
 CURRENT_EMPLOYEES_SQL = f"""
     SELECT EmployeeID, FirstName, Country, Department, Salary, HireDate, ProcessDate
     FROM (SELECT DISTINCT * FROM ({_PARSED_FEED_SQL}) WHERE EmployeeID IS NOT NULL)

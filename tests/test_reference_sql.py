@@ -23,6 +23,7 @@ CASES = [
     (employees.employee_department_payroll, employees.DEPARTMENT_PAYROLL_SQL),
     (employees.employee_quality_report, employees.EMPLOYEE_QUALITY_SQL),
     (employees.employee_scd1, employees.CURRENT_EMPLOYEES_SQL),
+    (employees.employee_salary_history, employees.SALARY_HISTORY_SQL),
     (retail.customer_orders_join, retail.CUSTOMER_ORDERS_SQL),
     (retail.customer_sales_duplicate_gate, retail.DUPLICATE_GATE_SQL),
     (retail.shop_promo_extract, retail.PROMO_FIELDS_SQL),
@@ -50,7 +51,8 @@ def test_job_matches_reference_sql(spark, tables, job, sql):
 
 # The odd tables hold two different changes of one employee on one date, which
 # the current-state job must refuse rather than pick one arbitrarily.
-ODD_CASES = [c for c in CASES if c[0] is not employees.employee_scd1]
+ODD_CASES = [c for c in CASES
+             if c[0] not in (employees.employee_scd1, employees.employee_salary_history)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
