@@ -63,16 +63,16 @@ def catalog_search(spark: SparkSession, tables_dir: str, catalog: str | None = N
 
 def inferred_lineage(events: DataFrame) -> DataFrame:
     """Edges ``source -> target``: a table created by a user who, earlier in the
-    same calendar week and workspace, last read another table.
+    same calendar week, last read another table (in any workspace).
 
     An as-of match: each create takes the latest read before it.  The window
-    is keyed by user, workspace and week, so even a very active account is
-    split into many groups.
+    is keyed by user and week, so even a very active account is split into
+    many groups.
     """
     week = F.floor(F.unix_date(utc_date("event_time")) / 7)
     scoped = events.filter(F.col("action_name").isin(*READ_ACTIONS, "createTable")).withColumn(
         "week", week)
-    w = (Window.partitionBy("email", "workspace_id", "week").orderBy("event_time", "event_id")
+    w = (Window.partitionBy("email", "week").orderBy("event_time", "event_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     read_name = F.when(F.col("action_name").isin(*READ_ACTIONS), F.col("full_name"))
     last_read = F.last(read_name, ignorenulls=True).over(w)
