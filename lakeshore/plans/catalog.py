@@ -5,13 +5,13 @@ grant events, and per-recipient share extracts.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.times import utc_date
+from lakeshore.operators.sequence import ensure_checkpoint_dir
 from lakeshore.session import workspace
 from lakeshore.sources.tables import read_table
 
@@ -85,19 +85,31 @@ def inferred_lineage(events: DataFrame) -> DataFrame:
 
 def impacted(spark: SparkSession, edges: DataFrame, start: str, max_depth: int = 5) -> DataFrame:
     """Everything derived from ``start`` directly or transitively, with the
-    shortest depth; cycles are cut by ``max_depth``."""
-    view = f"lineage_edges_{uuid.uuid4().hex}"
-    edges.select("source", "target").distinct().createOrReplaceTempView(view)
-    query = f"""
-        WITH RECURSIVE reach (node, depth) AS (
-            SELECT target, 1 FROM {view} WHERE source = :start
-            UNION ALL
-            SELECT e.target, r.depth + 1 FROM reach r JOIN {view} e ON e.source = r.node
-            WHERE r.depth < :max_depth
-        )
-        SELECT node AS derived, min(depth) AS depth FROM reach WHERE node <> :start GROUP BY node
+    shortest depth.
+
+    A breadth-first search: each step joins only the newly reached nodes to
+    the edges and keeps targets not seen before, so every node is expanded
+    once (paths are never enumerated) and cycles end the search.  Each step
+    is one join; the loop stops when nothing new is reached or at
+    ``max_depth``.
     """
-    return spark.sql(query, args={"start": start, "max_depth": max_depth})
+    ensure_checkpoint_dir(spark)
+    links = edges.select("source", "target").distinct()
+    frontier = spark.createDataFrame([(start,)], "node string")
+    reached = spark.createDataFrame([], "derived string, depth int")
+    seen = frontier.select(F.col("node").alias("derived"))
+    for depth in range(1, max_depth + 1):
+        step = (frontier.join(links, frontier["node"] == links["source"])
+                .select(F.col("target").alias("derived")).distinct()
+                .join(seen, "derived", "left_anti"))
+        # A reliable checkpoint per step keeps the plan from growing with depth.
+        step = step.checkpoint()
+        if step.isEmpty():
+            break
+        reached = reached.unionByName(step.withColumn("depth", F.lit(depth)))
+        seen = seen.unionByName(step)
+        frontier = step.select(F.col("derived").alias("node"))
+    return reached
 
 
 def lineage_impact(spark: SparkSession, tables_dir: str, start: str = "main_prod.sales.customers",

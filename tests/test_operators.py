@@ -229,3 +229,19 @@ def test_truncated_payload_gives_no_fields(spark):
     assert rows[2]["event_name"] is None and rows[2]["user_id"] is None and rows[2]["item_count"] is None
     flat = {r["record_ts"].second: r for r in flatten_routes(decode_envelopes(env)).collect()}
     assert flat[1]["event_timestamp"] == "5" and flat[2]["items"] is None
+
+
+def test_lineage_search_matches_brute_force_closure(spark):
+    from lakeshore.plans.catalog import impacted
+
+    # Made-up edges with a cycle (c -> a) and a branch.
+    pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("b", "d"), ("d", "e"), ("x", "y")]
+    edges = spark.createDataFrame(pairs, "source string, target string")
+    got = {r["derived"]: r["depth"] for r in impacted(spark, edges, "a", max_depth=10).collect()}
+    depth, frontier, want = 0, {"a"}, {}
+    while frontier:
+        depth += 1
+        frontier = {t for s, t in pairs if s in frontier} - set(want) - {"a"}
+        want.update({n: depth for n in frontier})
+    assert got == want
+    assert {r["derived"] for r in impacted(spark, edges, "a", max_depth=1).collect()} == {"b"}
