@@ -258,10 +258,12 @@ def clickstream_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_by_event_date(events: DataFrame, path: str) -> None:
     """Write events partitioned by the UTC date of their event time.
 
-    Rows are clustered by date before the write so each task writes few folders.
+    Rows are clustered by date before the write so each task writes few
+    folders; the rebalance lets adaptive execution split a very busy date over
+    several writers.
     """
     dated = events.withColumn("event_date", epoch_micros_to_date("event_timestamp"))
-    dated.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+    dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def read_events_between(spark: SparkSession, path: str, lo_micros: int | None = None,

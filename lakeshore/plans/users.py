@@ -198,7 +198,7 @@ def user_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{workspace(spark, 'user_partitioned_export')}/users"
     users = all_formats(user_lines(spark, tables_dir)).select(
         "*", F.year("created_at").alias("year"), F.lpad(F.month("created_at").cast("string"), 2, "0").alias("month"))
-    users.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    users.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("users"))
