@@ -245,3 +245,48 @@ def test_lineage_search_matches_brute_force_closure(spark):
         want.update({n: depth for n in frontier})
     assert got == want
     assert {r["derived"] for r in impacted(spark, edges, "a", max_depth=1).collect()} == {"b"}
+
+
+def _signups(spark, rows, extra=""):
+    # Made-up sign-up rows for the merge cases.
+    ddl = "id int, first_name string, email string, sign_up_date date, status string" + extra
+    return spark.createDataFrame(rows, ddl)
+
+
+def test_merge_signup_sequence_with_evolution(spark):
+    d = dt.date(2024, 1, 1)
+    target = _signups(spark, [(i, f"n{i}", f"e{i}@x.test", d, "current") for i in range(1, 5)])
+    source = _signups(spark, [(1, "n1", "e1@x.test", d, "delete"), (2, "N2", "e2@x.test", d, "update"),
+                              (5, "n5", "e5@x.test", d, "new"), (6, "n6", "e6@x.test", d, "new")])
+    clauses = dict(when_matched=[Clause("delete", src("status") == "delete"),
+                                 Clause("update", src("status") == "update")],
+                   when_not_matched=[Clause("insert", src("status") == "new")])
+    first = merge(target, source, ["id"], **clauses)
+    assert tuple(first.metrics().first()) == (4, 1, 1, 2)
+    after = first.snapshot()
+    assert sorted(r["id"] for r in after.collect()) == [2, 3, 4, 5, 6]
+    wider = _signups(spark, [(i, f"n{i}", f"e{i}@x.test", d, "new", "NO") for i in (7, 8, 9)],
+                     ", country string")
+    with pytest.raises(SchemaMismatch):
+        merge(after, wider, ["id"], **clauses)
+    evolved = merge(after, wider, ["id"], schema_evolution=True, **clauses)
+    assert evolved.metrics().first()["num_inserted_rows"] == 3
+    rows = evolved.snapshot().collect()
+    assert len(rows) == 8 and sum(r["country"] is None for r in rows) == 5
+
+
+def test_merge_edge_cases(spark):
+    target = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id int, v string")
+    # Repeated target keys: each target row meets the one source row and is updated.
+    one = spark.createDataFrame([(1, "z")], "id int, v string")
+    snap = sorted(tuple(r) for r in merge(target, one, ["id"], when_matched=[Clause("update")]).snapshot().collect())
+    assert snap == [(1, "z"), (1, "z"), (2, "c")]
+    # A match whose clause is false keeps the target row; an empty source changes nothing.
+    kept = merge(target, one, ["id"], when_matched=[Clause("delete", F.lit(False))]).snapshot()
+    assert kept.count() == 3
+    empty = spark.createDataFrame([], "id int, v string")
+    result = merge(target, empty, ["id"], when_matched=[Clause("update")], when_not_matched=[Clause("insert")])
+    assert result.snapshot().count() == 3 and tuple(result.metrics().first()) == (0, 0, 0, 0)
+    # An empty target takes every source row as an insert.
+    inserted = merge(empty, target, ["id"], when_not_matched=[Clause("insert")])
+    assert inserted.snapshot().count() == 3
