@@ -290,3 +290,13 @@ def test_merge_edge_cases(spark):
     # An empty target takes every source row as an insert.
     inserted = merge(empty, target, ["id"], when_not_matched=[Clause("insert")])
     assert inserted.snapshot().count() == 3
+
+
+@pytest.mark.parametrize("risky,flag", [(100, False), (101, True)])
+def test_risk_flag_threshold(spark, risky, flag):
+    from lakeshore.plans.bank import risk_flag
+
+    # Made-up loan rows: `risky` customers with both products, others with one or a NULL flag.
+    rows = [(True, True)] * risky + [(True, False), (None, True), (False, None)]
+    loans = spark.createDataFrame(rows, "has_credit_card boolean, has_personal_loan boolean")
+    assert tuple(risk_flag(loans).first()) == (risky, flag)
