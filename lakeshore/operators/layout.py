@@ -183,3 +183,28 @@ def read_range_skipping(spark: SparkSession, path: str, stats: DataFrame, column
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*files)
     return rows.filter((F.col(column) >= lo) & (F.col(column) < hi))
+
+
+# How much one use of a column in a past query counts towards clustering on it.
+USAGE_WEIGHTS = {"filter": 1.0, "join": 2.0, "merge": 3.0}
+
+
+def advise_cluster_keys(query_log: DataFrame, table: str, max_keys: int = 3,
+                        weights: dict[str, float] | None = None) -> DataFrame:
+    """Rank a table's columns as clustering keys from how past queries used them.
+
+    ``query_log`` has one row per (query, table_name, column_name, usage), with
+    usage 'filter', 'join' or 'merge'.  Each column scores the weighted count of
+    its uses; the top ``max_keys`` are returned with their rank (fewer than
+    four keys keep clustering effective).
+    """
+    weights = weights or USAGE_WEIGHTS
+    weight = None
+    for usage, w in weights.items():
+        cond = F.col("usage") == usage
+        weight = F.when(cond, F.lit(w)) if weight is None else weight.when(cond, F.lit(w))
+    scored = (query_log.filter(F.col("table_name") == table)
+              .groupBy("column_name")
+              .agg(F.sum(weight.otherwise(F.lit(0.0))).alias("score"), F.count(F.lit(1)).alias("uses"))
+              .filter(F.col("score") > 0))
+    return scored.orderBy(F.col("score").desc(), F.col("column_name")).limit(max_keys)

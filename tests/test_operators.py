@@ -300,3 +300,16 @@ def test_risk_flag_threshold(spark, risky, flag):
     rows = [(True, True)] * risky + [(True, False), (None, True), (False, None)]
     loans = spark.createDataFrame(rows, "has_credit_card boolean, has_personal_loan boolean")
     assert tuple(risk_flag(loans).first()) == (risky, flag)
+
+
+def test_cluster_key_advice(spark):
+    from lakeshore.operators.layout import advise_cluster_keys
+
+    # Made-up query log rows.
+    log = spark.createDataFrame([
+        ("q1", "orders", "customer_id", "filter"), ("q2", "orders", "customer_id", "merge"),
+        ("q3", "orders", "order_date", "filter"), ("q4", "orders", "order_date", "filter"),
+        ("q5", "orders", "status", "select"), ("q6", "users", "id", "merge"),
+    ], "query_id string, table_name string, column_name string, usage string")
+    got = [(r["column_name"], r["score"]) for r in advise_cluster_keys(log, "orders").collect()]
+    assert got == [("customer_id", 4.0), ("order_date", 2.0)]
