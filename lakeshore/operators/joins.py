@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
+
+    The count is the proof of size: a side that grows past the limit is joined
+    by shuffle instead, where adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -22,6 +22,7 @@ from lakeshore.functions.numbers import whole_number_text
 from lakeshore.functions.times import month_name, parse_date, utc_timestamp_lit
 from lakeshore.functions.util import fail_if
 from lakeshore.operators import history
+from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.mutations import Clause, merge, src, upsert
 from lakeshore.operators.quality import Rule, enforce, quality_report
 from lakeshore.operators.sequence import next_in_order, ordered_scan
@@ -32,6 +33,7 @@ FEED_TABLE = "staff_feed"
 KEY = ["EmployeeID"]
 COLUMNS = ["EmployeeID", "FirstName", "Country", "Department", "Salary", "HireDate", "ProcessDate"]
 CHANGE_COLUMNS = COLUMNS + ["_change_type", "_commit_version", "_commit_timestamp"]
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def employee_rules() -> tuple[Rule, ...]:
@@ -271,7 +273,10 @@ def version_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
     versions.  The windows run after the per-(employee, version) aggregate, so
     even the busiest employee contributes at most one row per change file.
     """
-    tagged = changes.join(versions.select("source_file", "_commit_version"), "source_file")
+    # One row per change file: broadcast once counted, so a file holding many
+    # change rows never concentrates in one join task.
+    file_version = broadcast_if_small(versions.select("source_file", "_commit_version"), MAX_BROADCAST_FILES)
+    tagged = changes.join(file_version, "source_file")
     distinct = distinct_changes(tagged, F.col("_commit_version"))
     per_version = distinct.groupBy("EmployeeID", "_v").agg(
         F.max_by(F.struct(*COLUMNS, "Operation"), "ProcessDate").alias("r"))

@@ -18,9 +18,9 @@ from lakeshore.functions.times import USER_CREATION_FORMAT, parse_timestamp
 from lakeshore.operators.mutations import Clause, delete_where, merge, update_where
 from lakeshore.session import workspace
 from lakeshore.sources.json_lines import apply_hints, infer_fields, read_json_lines
-from lakeshore.sources.lines import (MAX_BROADCAST_HEADERS, SEPARATORS, broadcast_if_small, field_at,
-                                     field_by_name, positional, rescue_delimited,
-                                     typed_text, with_fields, with_header)
+from lakeshore.operators.joins import broadcast_if_small
+from lakeshore.sources.lines import (MAX_BROADCAST_HEADERS, SEPARATORS, field_at, field_by_name, positional,
+                                     rescue_delimited, typed_text, with_fields, with_header)
 from lakeshore.sources.tables import read_table, write_table
 
 LINES_TABLE = "user_file_lines"
