@@ -24,13 +24,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema, fmt: str =
 def run_available(stream: DataFrame, checkpoint: str, *, sink: str | None = None,
                   fmt: str = "parquet", mode: str = "append",
                   foreach_batch: Callable[[DataFrame, int], None] | None = None,
-                  name: str | None = None) -> None:
+                  name: str | None = None):
     """Run ``stream`` until the input available now is consumed, then return.
 
     Either writes to the file sink ``sink`` (append mode; the sink's own log
     makes every micro-batch commit exactly once) or hands each micro-batch to
     ``foreach_batch``.  Errors in a micro-batch stop the query and re-raise
     here; the failed batch is not committed and is redone on the next run.
+    Returns the finished query, whose progress holds per-batch metrics.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
@@ -44,6 +45,7 @@ def run_available(stream: DataFrame, checkpoint: str, *, sink: str | None = None
     error = query.exception()
     if error is not None:
         raise error
+    return query
 
 
 def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
@@ -72,3 +74,14 @@ def append_batch_folders(path: str, batch_column: str | None = None) -> Callable
         out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
+
+
+def observed_metrics(query, name: str) -> list[dict]:
+    """The metrics a stream recorded with ``observe(name, ...)``, one dict per
+    micro-batch that processed rows (with its batch id)."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(name)
+        if metrics is not None:
+            out.append({"batch_id": progress.batchId, **metrics.asDict()})
+    return out
