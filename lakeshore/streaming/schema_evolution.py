@@ -51,14 +51,25 @@ def json_file_lines(spark: SparkSession, source: str, root: str | None, max_file
     ).withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def stream_json_evolving(spark: SparkSession, source: str, tables: str, declared: list[tuple[str, str]],
-                         root: str | None = None, max_restarts: int = 5, max_files: int = 64) -> DataFrame:
-    """Stream JSON files into ``tables``/rows with a stored, growing schema.
+MODES = ("add", "rescue", "fail", "ignore")
+
 
-    A micro-batch that meets a new field fails as a whole and is read again,
-    with the wider schema, after the restart; ``max_files`` bounds how much
-    is read again.
+def stream_json_evolving(spark: SparkSession, source: str, tables: str, declared: list[tuple[str, str]],
+                         root: str | None = None, max_restarts: int = 5, max_files: int = 64,
+                         mode: str = "add") -> DataFrame:
+    """Stream JSON files into ``tables``/rows with a stored schema.
+
+    What a field outside the stored schema does depends on ``mode``:
+
+    * ``add`` - the micro-batch fails naming the field, the field is added to
+      the stored schema as STRING, and after the restart the batch is read
+      again with the wider schema (``max_files`` bounds how much is re-read);
+    * ``rescue`` - the schema stays; the value goes to ``_rescued_data``;
+    * ``fail`` - the stream stops with an error naming the field;
+    * ``ignore`` - the field is dropped.
     """
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
     sink = f"{tables}/rows"
     checkpoint = f"{tables}/_checkpoint"
     schema_path = f"{tables}/_checkpoint_schema"
@@ -70,12 +81,17 @@ def stream_json_evolving(spark: SparkSession, source: str, tables: str, declared
         names = {n for n, _ in fields}
 
         def write(batch: DataFrame, batch_id: int, fields=fields, names=names) -> None:
-            keys = batch.select(F.explode(F.json_object_keys("line")).alias("k")).distinct().collect()
-            new = sorted(r["k"] for r in keys if r["k"] not in names)
-            if new:
-                store_schema(spark, schema_path, list(fields) + [(k, "string") for k in new])
-                raise UnknownFieldError(f"{MARKER}: {', '.join(new)}")
-            out = batch.select("file_path", "line_no", *rescue_json("line", fields))
+            ignored: list[str] = []
+            if mode != "rescue":
+                keys = batch.select(F.explode(F.json_object_keys("line")).alias("k")).distinct().collect()
+                new = sorted(r["k"] for r in keys if r["k"] not in names)
+                if new and mode == "add":
+                    store_schema(spark, schema_path, list(fields) + [(k, "string") for k in new])
+                    raise UnknownFieldError(f"{MARKER}: {', '.join(new)}")
+                if new and mode == "fail":
+                    raise UnknownFieldError(f"fields not in the schema: {', '.join(new)}")
+                ignored = new
+            out = batch.select("file_path", "line_no", *rescue_json("line", fields, ignore=ignored))
             out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
         try:
