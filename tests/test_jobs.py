@@ -126,3 +126,78 @@ def test_zorder_point_filters_touch_a_minority_of_files(spark, tables):
         files = stats.count()
         hit = stats.filter((F.col("min_value") <= value) & (F.col("max_value") >= value)).count()
         assert hit * 2 < files, (column, value, hit, files)
+
+
+def _python_rescue(line, declared):
+    """The rescue rules written plainly in Python, for comparison."""
+    import json as js
+
+    try:
+        obj = js.loads(line)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return {n: None for n, _ in declared}, {"_corrupt_line": line}
+    kinds = {"bigint": lambda v: isinstance(v, int) and not isinstance(v, bool),
+             "double": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool),
+             "string": lambda v: isinstance(v, str)}
+    typed, rescued = {}, {}
+    types = dict(declared)
+    for name, t in declared:
+        v = obj.get(name)
+        typed[name] = (float(v) if t == "double" else v) if v is not None and kinds[t](v) else None
+    for key, v in obj.items():
+        if key not in types or (v is not None and not kinds[types[key]](v)):
+            rescued[key] = v
+    return typed, (rescued or None)
+
+
+def test_json_rescue_matches_python_rules(spark, tables):
+    import json as js
+
+    lines = spark.read.parquet(f"{tables}/user_file_lines.parquet").where("file_format = 'json'")
+    source = {(r["file_path"], r["line_no"]): r["line"] for r in lines.collect()}
+    for r in users.user_json_rescue(spark, tables).collect():
+        typed, rescued = _python_rescue(source[(r["file_path"], r["line_no"])], users.USER_SCHEMA)
+        assert {n: r[n] for n, _ in users.USER_SCHEMA} == typed
+        got = js.loads(r["_rescued_data"]) if r["_rescued_data"] is not None else None
+        assert got == rescued
+
+
+def test_csv_rescue_matches_python_rules(spark, tables):
+    import csv
+    import json as js
+    import re
+
+    lines = spark.read.parquet(f"{tables}/user_file_lines.parquet").where("file_format in ('csv', 'psv')")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r["file_path"], {})[r["line_no"]] = (r["file_format"], r["line"])
+    valid = {"bigint": lambda v: re.fullmatch(r"[+-]?[0-9]+", v) is not None and -2**63 <= int(v) < 2**63,
+             "double": lambda v: re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) is not None,
+             "string": lambda v: True}
+    convert = {"bigint": int, "double": float, "string": str}
+    types = dict(users.USER_SCHEMA)
+    got = {(r["file_path"], r["line_no"]): r for r in users.user_csv_rescue(spark, tables).collect()}
+    for path, numbered in by_file.items():
+        fmt = numbered[0][0]
+        sep = "," if fmt == "csv" else "|"
+        header = next(csv.reader([numbered[0][1]], delimiter=sep))
+        for no, (_, line) in numbered.items():
+            if no == 0:
+                continue
+            fields = next(csv.reader([line], delimiter=sep)) if line else [""]
+            row = got[(path, no)]
+            rescued = {}
+            for i, value in enumerate(fields):
+                name = header[i] if i < len(header) else f"_c{i}"
+                if i >= len(header) or (name not in types and value != ""):
+                    rescued[name] = value
+                elif name in types and value != "" and not valid[types[name]](value):
+                    rescued[name] = value
+            for name, t in users.USER_SCHEMA:
+                value = fields[header.index(name)] if name in header and header.index(name) < len(fields) else None
+                want = convert[t](value) if value not in (None, "") and valid[t](value) else None
+                assert row[name] == want, (path, no, name)
+            have = js.loads(row["_rescued_data"]) if row["_rescued_data"] is not None else {}
+            assert have == rescued, (path, no)
