@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,3 +203,37 @@ def test_csv_rescue_matches_python_rules(spark, tables):
                 assert row[name] == want, (path, no, name)
             have = js.loads(row["_rescued_data"]) if row["_rescued_data"] is not None else {}
             assert have == rescued, (path, no)
+
+
+def test_decode_matches_python(spark, tables):
+    import base64
+    import json as js
+
+    def text(b64):
+        return None if b64 is None else base64.b64decode(b64).decode("utf-8", errors="replace")
+
+    raw = spark.read.parquet(f"{tables}/click_envelopes.parquet").collect()
+    got = sorted(tuple(r) for r in clickstream.clickstream_decode(spark, tables).collect())
+    want = []
+    for r in raw:
+        try:
+            p = js.loads(text(r["value"]))
+        except ValueError:
+            p = None
+        p = p if isinstance(p, dict) else {}
+        geo = p.get("geo") or {}
+        eco = p.get("ecommerce") or {}
+        items = p.get("items")
+        rev = eco.get("purchase_revenue_in_usd")
+        want.append((r["topic"], r["partition"], r["offset"], r["timestamp"], text(r["key"]),
+                     p.get("user_id"), p.get("device"), p.get("event_name"), p.get("traffic_source"),
+                     p.get("event_timestamp"), geo.get("city"), geo.get("state"),
+                     None if rev is None else float(rev), eco.get("total_item_quantity"), eco.get("unique_items"),
+                     None if items is None else len(items)))
+    utc = dt.timezone.utc
+    got = [(g[0], g[1], g[2], round(g[3].replace(tzinfo=utc).timestamp() * 1000)) + tuple(g[4:]) for g in got]
+
+    def key(t):
+        return tuple(repr(v) for v in t)
+
+    assert sorted(got, key=key) == sorted(want, key=key)
