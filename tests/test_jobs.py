@@ -237,3 +237,25 @@ def test_decode_matches_python(spark, tables):
         return tuple(repr(v) for v in t)
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_compaction_hits_the_target_size(spark, tables):
+    import math
+
+    source = f"{workspace(spark, 'test_compact')}/small"
+    spark.read.parquet(f"{tables}/click_envelopes.parquet").repartition(40).write.parquet(source)
+    _, total = layout.dataset_footprint(spark, source)
+    target = f"{workspace(spark, 'test_compact')}/big"
+    out = layout.compact(spark, source, target, target_bytes=total // 3)
+    files, _ = layout.dataset_footprint(spark, target)
+    assert files == math.ceil(total / (total // 3))
+    assert multiset(out) == multiset(spark.read.parquet(source))
+
+
+def test_sized_write_caps_rows_and_compacts(spark, tables):
+    orders = spark.read.parquet(f"{tables}/order_drops.parquet").repartition(12)
+    target = f"{workspace(spark, 'test_sized')}/orders"
+    out = layout.sized_write(orders, target, max_records_per_file=1000, max_files=3, target_bytes=1 << 30)
+    per_file = out.groupBy(F.col("_metadata.file_path")).count().collect()
+    assert max(r["count"] for r in per_file) <= 1000
+    assert multiset(out) == multiset(orders)
