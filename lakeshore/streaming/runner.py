@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, fmt: str = "parquet",
                  **options) -> DataFrame:
-    """Stream one dataset file ``name`` inside ``folder`` (a file source needs a folder)."""
-    reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", name)
+    """Stream the dataset ``name`` inside ``folder``, whether it is one file or a
+    folder of part files.
+
+    The path is given as a glob matching just that name, which the file source
+    resolves either way (a plain path to a single file is refused).
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]")
 
 
 def run_available(stream: DataFrame, checkpoint: str, *, sink: str | None = None,
