@@ -128,3 +128,71 @@ def next_in_order(df: DataFrame, key: str, order: str, out: str, value: str | No
             yield last
 
     return ranged.mapInPandas(scan, out_schema)
+
+
+def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out``: the last non-NULL ``value`` among earlier rows of the same
+    ``key`` in ``order`` (an as-of lookup), like ``last(value, ignorenulls)``
+    over a window by key ending one row before.
+
+    Range-partitioned like ``next_in_order``: a key holding a large share of
+    the rows spans several partitions.  What a partition needs from the ones
+    before it - the last value seen for its first key - is worked out on the
+    driver from one summary row per partition.  ``key`` must not be NULL.
+    """
+    from pyspark.sql.types import IntegerType
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(key, order).sortWithinPartitions(key, order).checkpoint()
+    position = F.struct(key, order)
+    summary = ranged.groupBy(F.spark_partition_id().alias("_p")).agg(
+        F.min_by(F.col(key), position).alias("first_key"), F.max_by(F.col(key), position).alias("last_key")
+    ).collect()
+    firsts = {r["_p"]: r["first_key"] for r in summary}
+    ends = {r["_p"]: r["last_key"] for r in summary}
+    tails: dict[int, object] = {}
+    if ends:
+        ends_df = spark.createDataFrame(
+            list(ends.items()),
+            StructType([StructField("_p", IntegerType()), StructField("_k", ranged.schema[key].dataType)]))
+        # Last non-NULL value of each partition's last key (one row per partition).
+        tail_rows = (ranged.filter(F.col(value).isNotNull())
+                     .select(F.spark_partition_id().alias("_p"), F.col(key).alias("_k"), order, value)
+                     .join(F.broadcast(ends_df), ["_p", "_k"])
+                     .groupBy("_p").agg(F.max_by(value, order).alias("v")).collect())
+        tails = {r["_p"]: r["v"] for r in tail_rows}
+    carry_in: dict[int, object] = {}
+    cur_key, cur_val, started = None, None, False
+    for p in sorted(firsts):
+        same = started and firsts[p] == cur_key
+        carry_in[p] = cur_val if same else None
+        if same and ends[p] == cur_key:
+            cur_val = tails.get(p, cur_val)
+        else:
+            cur_key, cur_val, started = ends[p], tails.get(p), True
+    value_type = ranged.schema[value].dataType
+    out_schema = StructType(list(ranged.schema.fields) + [StructField(out, value_type, True)])
+
+    def scan(batches):
+        from pyspark import TaskContext
+
+        p = TaskContext.get().partitionId()
+        state_key, state_val = firsts.get(p), carry_in.get(p)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            groups = pdf[key]
+            before = pdf[value].groupby(groups).ffill().groupby(groups).shift(1)
+            use_state = (groups == state_key) & before.isna()
+            filled = before.astype(object).where(~use_state, state_val)
+            pdf[out] = filled.where(filled.notna(), None)
+            last_key = groups.iloc[-1]
+            seen = pdf.loc[groups == last_key, value].dropna()
+            if len(seen):
+                state_key, state_val = last_key, seen.iloc[-1]
+            elif last_key != state_key:
+                state_key, state_val = last_key, None
+            yield pdf
+
+    return ranged.mapInPandas(scan, out_schema)

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.times import utc_date
-from lakeshore.operators.sequence import ensure_checkpoint_dir
+from lakeshore.operators.sequence import ensure_checkpoint_dir, last_before_in_order
 from lakeshore.session import workspace
 from lakeshore.sources.tables import read_table
 
@@ -63,20 +63,21 @@ def catalog_search(spark: SparkSession, tables_dir: str, catalog: str | None = N
 
 def inferred_lineage(events: DataFrame) -> DataFrame:
     """Edges ``source -> target``: a table created by a user who, earlier in the
-    same calendar week, last read another table (in any workspace).
+    same calendar week, last read another table.
 
-    An as-of match: each create takes the latest read before it.  The window
-    is keyed by user and week, so even a very active account is split into
-    many groups.
+    An as-of match: each create takes the latest read before it, found by a
+    range-partitioned scan per (user, week), so even the busiest account is
+    spread over many tasks.  Events without a user are not attributed.
     """
-    week = F.floor(F.unix_date(utc_date("event_time")) / 7)
-    scoped = events.filter(F.col("action_name").isin(*READ_ACTIONS, "createTable")).withColumn(
-        "week", week)
-    w = (Window.partitionBy("email", "week").orderBy("event_time", "event_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    read_name = F.when(F.col("action_name").isin(*READ_ACTIONS), F.col("full_name"))
-    last_read = F.last(read_name, ignorenulls=True).over(w)
-    matched = scoped.withColumn("source", last_read).filter(
+    week = F.floor(F.unix_date(utc_date("event_time")) / 7).cast("string")
+    scoped = events.filter(F.col("action_name").isin(*READ_ACTIONS, "createTable")
+                           & F.col("email").isNotNull()).select(
+        F.concat_ws("|", "email", week).alias("_who"),
+        F.struct("event_time", "event_id").alias("_at"),
+        "action_name", "full_name",
+        F.when(F.col("action_name").isin(*READ_ACTIONS), F.col("full_name")).alias("_read"),
+    )
+    matched = last_before_in_order(scoped, "_who", "_at", "_read", "source").filter(
         (F.col("action_name") == "createTable") & F.col("source").isNotNull()
         & (F.col("source") != F.col("full_name")))
     return matched.groupBy(F.col("source"), F.col("full_name").alias("target")).agg(

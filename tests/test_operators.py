@@ -313,3 +313,17 @@ def test_cluster_key_advice(spark):
     ], "query_id string, table_name string, column_name string, usage string")
     got = [(r["column_name"], r["score"]) for r in advise_cluster_keys(log, "orders").collect()]
     assert got == [("customer_id", 4.0), ("order_date", 2.0)]
+
+
+def test_last_before_in_order_matches_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from lakeshore.operators.sequence import last_before_in_order
+
+    # Made-up events: key 0 holds most rows; values are sparse.
+    rows = [(0 if i % 5 else i % 7, i, (f"v{i}" if i % 3 == 0 else None)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, t long, v string").repartition(7)
+    got = sorted(tuple(r) for r in last_before_in_order(df, "k", "t", "v", "prev").collect())
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    want = sorted(tuple(r) for r in df.withColumn("prev", F.last("v", ignorenulls=True).over(w)).collect())
+    assert got == want
