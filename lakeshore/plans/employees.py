@@ -210,8 +210,12 @@ def employee_merge(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAU
     new rows insert; other source rows do nothing.  The tagged join is written
     once and shared by the snapshot, the change rows and the metrics.
     """
+    ws = workspace(spark, "employee_merge")
     target, after = _before_and_after(spark, tables_dir, cutoff)
-    source = _latest_change(after)
+    # Both sides are stored first: the merge reads the target twice (rows and
+    # keys) and should not recompute the state behind it.
+    target = write_table(target, f"{ws}/target")
+    source = write_table(_latest_change(after), f"{ws}/source")
     result = merge(
         target, source, KEY,
         when_matched=[
@@ -221,7 +225,7 @@ def employee_merge(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAU
         when_not_matched=[Clause("insert", src("Operation") == "new")],
         ignore_source_columns=("Operation",),
     )
-    return result.persist_to(f"{workspace(spark, 'employee_merge')}/tagged")
+    return result.persist_to(f"{ws}/tagged")
 
 
 def employee_merge_into(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
