@@ -287,6 +287,9 @@ def user_file_metadata(spark: SparkSession, tables_dir: str, ingested_at=None) -
     ingested = json_rows.unionByName(delimited[0]).unionByName(delimited[1]).select(
         F.col("file_path").alias("source_file"), "file_format",
         F.col("modified_at").alias("file_modification_time"), clock.alias("ingestion_time"), "data", "bad")
+    # The ingested rows, each with its provenance, are stored; the
+    # reconciliation reads them back.
+    ingested = write_table(ingested, f"{workspace(spark, 'user_file_metadata')}/ingested")
     return ingested.groupBy("source_file").agg(
         F.any_value("file_format").alias("file_format"),
         F.max("file_modification_time").alias("modified_at"),

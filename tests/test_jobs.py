@@ -281,3 +281,26 @@ def test_inferred_lineage_equals_a_window_lookup(spark, tables):
     want = multiset(edges.groupBy("source", F.col("full_name").alias("target")).agg(
         F.count(F.lit(1)).alias("observations")))
     assert got == want and len(got) > 0
+
+
+def test_state_folders_are_replaced_one_by_one(spark, tables):
+    from lakeshore.plans import retail
+
+    path = f"{workspace(spark, 'test_states')}/orders"
+    first = retail.orders_by_state(spark, tables, states=("CA", "NY"), path=path)
+    before = first.groupBy("state").count().collect()
+    again = retail.orders_by_state(spark, tables, states=("NY", "TX"), path=path)
+    after = {r["state"]: r["count"] for r in again.groupBy("state").count().collect()}
+    assert set(after) == {"CA", "NY", "TX"}
+    assert {r["state"]: r["count"] for r in before}["NY"] == after["NY"]
+
+
+def test_widening_load_needs_schema_merge(spark, tables):
+    from lakeshore.operators.mutations import SchemaMismatch
+
+    lines = spark.read.parquet(f"{tables}/user_file_lines.parquet").where("file_format = 'json'")
+    target = spark.createDataFrame([], "id bigint, email string")
+    with pytest.raises(SchemaMismatch):
+        users.copy_json_evolving(lines, target, merge_schema=False, hints={})
+    widened = users.copy_json_evolving(lines, target, merge_schema=True, hints={"age_group": "string"})
+    assert widened.columns[:2] == ["id", "email"] and "signup_channel" in widened.columns
