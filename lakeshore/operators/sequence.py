@@ -130,10 +130,12 @@ def next_in_order(df: DataFrame, key: str, order: str, out: str, value: str | No
     return ranged.mapInPandas(scan, out_schema)
 
 
-def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: str,
+                         how: str = "last") -> DataFrame:
     """Adds ``out``: the last non-NULL ``value`` among earlier rows of the same
     ``key`` in ``order`` (an as-of lookup), like ``last(value, ignorenulls)``
-    over a window by key ending one row before.
+    over a window by key ending one row before.  With ``how="max"`` it is the
+    largest such value instead (a running maximum of the rows before).
 
     Range-partitioned like ``next_in_order``: a key holding a large share of
     the rows spans several partitions.  What a partition needs from the ones
@@ -157,10 +159,11 @@ def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: s
             list(ends.items()),
             StructType([StructField("_p", IntegerType()), StructField("_k", ranged.schema[key].dataType)]))
         # Last non-NULL value of each partition's last key (one row per partition).
+        pick = F.max(value) if how == "max" else F.max_by(value, order)
         tail_rows = (ranged.filter(F.col(value).isNotNull())
                      .select(F.spark_partition_id().alias("_p"), F.col(key).alias("_k"), order, value)
                      .join(F.broadcast(ends_df), ["_p", "_k"])
-                     .groupBy("_p").agg(F.max_by(value, order).alias("v")).collect())
+                     .groupBy("_p").agg(pick.alias("v")).collect())
         tails = {r["_p"]: r["v"] for r in tail_rows}
     carry_in: dict[int, object] = {}
     cur_key, cur_val, started = None, None, False
@@ -168,7 +171,11 @@ def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: s
         same = started and firsts[p] == cur_key
         carry_in[p] = cur_val if same else None
         if same and ends[p] == cur_key:
-            cur_val = tails.get(p, cur_val)
+            tail = tails.get(p)
+            if how == "max":
+                cur_val = tail if cur_val is None else (cur_val if tail is None else max(cur_val, tail))
+            elif tail is not None:
+                cur_val = tail
         else:
             cur_key, cur_val, started = ends[p], tails.get(p), True
     value_type = ranged.schema[value].dataType
@@ -183,14 +190,26 @@ def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: s
             if len(pdf) == 0:
                 continue
             groups = pdf[key]
-            before = pdf[value].groupby(groups).ffill().groupby(groups).shift(1)
-            use_state = (groups == state_key) & before.isna()
-            filled = before.astype(object).where(~use_state, state_val)
+            if how == "max":
+                running = pdf[value].groupby(groups).cummax().groupby(groups).ffill()
+                before = running.groupby(groups).shift(1)
+                if state_val is not None:
+                    first = groups == state_key
+                    raised = before.where(before.notna() & (before >= state_val), state_val)
+                    before = before.where(~first, raised)
+                filled = before.astype(object)
+            else:
+                before = pdf[value].groupby(groups).ffill().groupby(groups).shift(1)
+                use_state = (groups == state_key) & before.isna()
+                filled = before.astype(object).where(~use_state, state_val)
             pdf[out] = filled.where(filled.notna(), None)
             last_key = groups.iloc[-1]
             seen = pdf.loc[groups == last_key, value].dropna()
             if len(seen):
-                state_key, state_val = last_key, seen.iloc[-1]
+                top = seen.max() if how == "max" else seen.iloc[-1]
+                if how == "max" and last_key == state_key and state_val is not None:
+                    top = max(top, state_val)
+                state_key, state_val = last_key, top
             elif last_key != state_key:
                 state_key, state_val = last_key, None
             yield pdf

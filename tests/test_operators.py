@@ -327,3 +327,17 @@ def test_last_before_in_order_matches_window_with_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     want = sorted(tuple(r) for r in df.withColumn("prev", F.last("v", ignorenulls=True).over(w)).collect())
     assert got == want
+
+
+def test_running_max_before_matches_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from lakeshore.operators.sequence import last_before_in_order
+
+    # Made-up values: key 0 holds most rows; some values are missing.
+    rows = [(0 if i % 5 else i % 7, i, (None if i % 4 == 0 else (i * 37) % 101)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, t long, v long").repartition(7)
+    got = sorted(tuple(r) for r in last_before_in_order(df, "k", "t", "v", "m", how="max").collect())
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    want = sorted(tuple(r) for r in df.withColumn("m", F.max("v").over(w)).collect())
+    assert got == want
