@@ -149,6 +149,24 @@ def usage_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("usage_quantity").cast("decimal(28,2)").alias("total_usage"))
 
 
+def usage_late_records(spark: SparkSession, tables_dir: str, late_after_days: int = 1) -> DataFrame:
+    """Per usage day: records, records recorded ``late_after_days`` or more days
+    later, the longest delay, and the usage those late records carry.
+
+    Shows how far back the daily usage report must be restated when late
+    records arrive.
+    """
+    u = read_table(spark, tables_dir, "billing_usage")
+    delay = F.datediff(F.to_date("recorded_at"), F.col("usage_date"))
+    late = delay >= late_after_days
+    return u.groupBy("usage_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(late).alias("late_records"),
+        F.max(delay).cast("long").alias("max_delay_days"),
+        F.sum(F.when(late, F.col("usage_quantity"))).cast("decimal(28,2)").alias("late_usage"),
+    )
+
+
 def country_code_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country lookup folded into one code-to-name map."""
     c = read_table(spark, tables_dir, "country_lookup")
@@ -206,6 +224,15 @@ DAILY_USAGE_SQL = """
     GROUP BY 1
 """
 
+LATE_USAGE_SQL = """
+    SELECT usage_date, count(*) AS records,
+           count(*) FILTER (WHERE CAST(recorded_at AS DATE) - usage_date >= 1) AS late_records,
+           CAST(max(CAST(recorded_at AS DATE) - usage_date) AS BIGINT) AS max_delay_days,
+           CAST(sum(usage_quantity) FILTER (WHERE CAST(recorded_at AS DATE) - usage_date >= 1) AS DECIMAL(28,2))
+               AS late_usage
+    FROM billing_usage GROUP BY usage_date
+"""
+
 USAGE_BY_SKU_SQL = """
     SELECT usage_date, sku_name, CAST(sum(usage_quantity) AS DECIMAL(28,2)) AS total_usage
     FROM billing_usage GROUP BY 1, 2

@@ -41,6 +41,7 @@ CASES = [
     (governance.audit_activity_summary, governance.ACTIVITY_SUMMARY_SQL),
     (governance.usage_daily, governance.DAILY_USAGE_SQL),
     (governance.usage_by_sku, governance.USAGE_BY_SKU_SQL),
+    (governance.usage_late_records, governance.LATE_USAGE_SQL),
 ]
 
 
