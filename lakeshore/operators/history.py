@@ -113,7 +113,6 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[
     One full outer join on the keys: a key only in new is an insert, only in old
     a delete, in both with any differing column a pre- and a post-image.
     """
-    values = [c for c in columns if c not in keys]
     o = old.select(*keys, F.struct(*columns).alias("_o"))
     n = new.select(*keys, F.struct(*columns).alias("_n"))
     j = o.join(n, list(keys), "full_outer")
@@ -127,7 +126,6 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[
         .when(F.col("_n").isNull(), F.array(tag("_o", "delete")))
         .when(~same, F.array(tag("_o", "update_preimage"), tag("_n", "update_postimage")))
     )
-    del values
     return j.select(F.explode(images).alias("c")).select("c.row.*", "c._change_type")
 
 
