@@ -162,13 +162,19 @@ def flatten_routes(decoded: DataFrame) -> DataFrame:
     a disagreement raises inside the task.
     """
     text = F.col("payload_json")
+    # Path route: the top-level fields read from the text in one pass.
+    with_paths = decoded.select(
+        "decoded_key", "record_ts", "payload_json",
+        F.json_tuple(text, "user_id", "event_name", "event_timestamp", "items").alias(
+            "_p_user", "_p_event", "_p_time", "_p_items"),
+    )
 
     def path_route():
         return F.struct(
-            F.get_json_object(text, "$.user_id").alias("user_id"),
-            F.get_json_object(text, "$.event_name").alias("event_name"),
-            F.get_json_object(text, "$.event_timestamp").alias("event_timestamp"),
-            F.from_json(F.get_json_object(text, "$.items"), FLAT_ITEM_TYPE).alias("items"),
+            F.col("_p_user").alias("user_id"),
+            F.col("_p_event").alias("event_name"),
+            F.col("_p_time").alias("event_timestamp"),
+            F.from_json(F.col("_p_items"), FLAT_ITEM_TYPE).alias("items"),
         )
 
     v = F.try_parse_json(text)
@@ -191,7 +197,7 @@ def flatten_routes(decoded: DataFrame) -> DataFrame:
             s["items"].alias("items"),
         )
 
-    routes = decoded.select(
+    routes = with_paths.select(
         "decoded_key", "record_ts",
         path_route().alias("by_path"),
         variant_route().alias("by_variant"),
