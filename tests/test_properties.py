@@ -94,3 +94,26 @@ def test_replay_rebuilds_every_snapshot(spark, log):
         snap = history.snapshot_as_of(df, ["id"], ["id", "v"], version, check=False)
         assert dict(tuple(r) for r in snap.collect()) == snapshots[version]
 
+
+
+fields = st.lists(st.text(alphabet=st.sampled_from(list('ab ,"|x1')), max_size=6), min_size=1, max_size=5)
+
+
+@SETTINGS
+@given(rows=st.lists(fields, min_size=1, max_size=6), sep=st.sampled_from([",", "|"]))
+def test_delimited_split_round_trips(spark, rows, sep):
+    import csv
+    import io
+
+    from lakeshore.functions.text import split_delimited
+
+    lines = []
+    for row in rows:
+        buf = io.StringIO()
+        csv.writer(buf, delimiter=sep, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(row)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "n int, line string")
+    got = {r["n"]: r["f"] for r in df.select("n", split_delimited("line", sep).alias("f")).collect()}
+    for i, row in enumerate(rows):
+        expected = next(csv.reader([lines[i]], delimiter=sep)) if lines[i] else [""]
+        assert got[i] == expected
