@@ -117,3 +117,29 @@ def test_delimited_split_round_trips(spark, rows, sep):
     for i, row in enumerate(rows):
         expected = next(csv.reader([lines[i]], delimiter=sep)) if lines[i] else [""]
         assert got[i] == expected
+
+
+amounts = st.one_of(
+    st.decimals(min_value=-100000, max_value=100000, places=3, allow_nan=False, allow_infinity=False).map(str),
+    st.sampled_from(["", "N/A", "1e3", "12.", ".5", " 7", "4.1", "-0.0005"]))
+
+
+@SETTINGS
+@given(values=st.lists(amounts, min_size=1, max_size=8))
+def test_scaling_matches_decimal_arithmetic(spark, values):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from lakeshore.functions.numbers import DECIMAL_TEXT, scaled_decimal_text, whole_number_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, t string")
+    got = {r["n"]: (r["s"], r["w"]) for r in df.select(
+        "n", scaled_decimal_text("t", 1000).alias("s"), whole_number_text("t").alias("w")).collect()}
+    for i, text in enumerate(values):
+        if re.fullmatch(DECIMAL_TEXT.strip("^$"), text):
+            d = Decimal(text)
+            scaled = int((d * 1000).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+            whole = int(d) if d == d.to_integral_value() else None
+        else:
+            scaled = whole = None
+        assert got[i] == (scaled, whole), text
