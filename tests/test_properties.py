@@ -3,6 +3,7 @@ nothing, and history replay rebuilds every snapshot."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from hypothesis import HealthCheck, given, settings
@@ -143,3 +144,35 @@ def test_scaling_matches_decimal_arithmetic(spark, values):
         else:
             scaled = whole = None
         assert got[i] == (scaled, whole), text
+
+
+moments = st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2030, 12, 31))
+layouts = st.sampled_from(["plain", "iso_ms", "iso", "date", "junk"])
+
+
+@SETTINGS
+@given(items=st.lists(st.tuples(moments, layouts), min_size=1, max_size=8))
+def test_timestamp_layouts_parse_exactly(spark, items):
+    from lakeshore.functions.times import parse_timestamp
+
+    texts, expected = [], []
+    for moment, layout in items:
+        moment = moment.replace(microsecond=(moment.microsecond // 1000) * 1000)
+        if layout == "plain":
+            texts.append(moment.strftime("%Y-%m-%d %H:%M:%S"))
+            expected.append(moment.replace(microsecond=0))
+        elif layout == "iso_ms":
+            texts.append(moment.strftime("%Y-%m-%dT%H:%M:%S.") + f"{moment.microsecond // 1000:03d}Z")
+            expected.append(moment)
+        elif layout == "iso":
+            texts.append(moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
+            expected.append(moment.replace(microsecond=0))
+        elif layout == "date":
+            texts.append(moment.strftime("%Y-%m-%d"))
+            expected.append(moment.replace(hour=0, minute=0, second=0, microsecond=0))
+        else:
+            texts.append(moment.strftime("%d/%m/%Y"))
+            expected.append(None)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    got = {r["n"]: r["ts"] for r in df.select("n", parse_timestamp("t").alias("ts")).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
