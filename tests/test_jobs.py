@@ -304,3 +304,33 @@ def test_widening_load_needs_schema_merge(spark, tables):
         users.copy_json_evolving(lines, target, merge_schema=False, hints={})
     widened = users.copy_json_evolving(lines, target, merge_schema=True, hints={"age_group": "string"})
     assert widened.columns[:2] == ["id", "email"] and "signup_channel" in widened.columns
+
+
+def test_effective_privileges_match_replayed_grants(spark, tables):
+    import json as js
+
+    from lakeshore.plans import catalog
+
+    audit = spark.read.parquet(f"{tables}/audit_log.parquet").collect()
+    latest = {}
+    for e in sorted(audit, key=lambda e: (e["event_time"], e["event_id"])):
+        table = (e["request_params"] or {}).get("full_name_arg")
+        if e["action_name"] != "updatePermissions" or table is None:
+            continue
+        for change in js.loads(e["request_params"]["changes"]):
+            for privilege in change.get("add") or []:
+                latest[(change["principal"], table, privilege.upper())] = True
+            for privilege in change.get("remove") or []:
+                latest[(change["principal"], table, privilege.upper())] = False
+    want = {(p, t) for (p, t, priv), granted in latest.items() if granted and priv == "SELECT"}
+    got = {(r["principal"], r["object"]) for r in catalog.effective_privileges(spark, tables).collect()
+           if r["can_read"]}
+    assert got == want and want
+
+
+def test_share_extract_counts_every_row(spark, tables):
+    from lakeshore.plans import catalog
+
+    report = {r["alias"]: r["rows"] for r in catalog.share_extract(spark, tables).collect()}
+    for alias, name in catalog.DEFAULT_SHARE.items():
+        assert report[alias] == spark.read.parquet(f"{tables}/{name}.parquet").count()
