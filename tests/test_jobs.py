@@ -334,3 +334,36 @@ def test_share_extract_counts_every_row(spark, tables):
     report = {r["alias"]: r["rows"] for r in catalog.share_extract(spark, tables).collect()}
     for alias, name in catalog.DEFAULT_SHARE.items():
         assert report[alias] == spark.read.parquet(f"{tables}/{name}.parquet").count()
+
+
+def test_catalog_search_and_batch_scores(spark, tables):
+    from lakeshore.plans import catalog
+
+    audit = spark.read.parquet(f"{tables}/audit_log.parquet").collect()
+    names = {(e["request_params"] or {}).get("full_name_arg") for e in audit} - {None}
+    want = {n for n in names if "staff" in n.split(".")[-1] or "staff" in n}
+    got = {r["full_name"] for r in catalog.catalog_search(spark, tables).collect()}
+    assert got == want
+    scored = users.user_batch_scores(spark, tables)
+    typed = users.user_all_formats(spark, tables)
+    fields = ["id", "created_at", "firstname", "lastname", "email", "address", "gender", "age_group"]
+    expect = {(r["file_path"], r["line_no"]): sum(r[f] is not None for f in fields) / len(fields)
+              for r in typed.collect()}
+    for r in scored.collect():
+        assert abs(r["score"] - expect[(r["file_path"], r["line_no"])]) < 1e-9
+
+
+def test_payload_schema_counts_invalid_payloads(spark, tables):
+    import base64
+    import json as js
+
+    raw = spark.read.parquet(f"{tables}/click_envelopes.parquet").collect()
+    invalid = 0
+    for r in raw:
+        try:
+            invalid += not isinstance(js.loads(base64.b64decode(r["value"]).decode("utf-8")), dict)
+        except ValueError:
+            invalid += 1
+    row = clickstream.clickstream_payload_schema(spark, tables).first()
+    assert (row["payloads"], row["invalid_payloads"]) == (len(raw), invalid)
+    assert row["payload_schema"].startswith("OBJECT<") and "event_name" in row["payload_schema"]
