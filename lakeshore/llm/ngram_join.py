@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.components import connected_components, local_stars
 from lakeshore.llm.counters import hashed_counts
 from lakeshore.llm.shingles import Shingler
-from lakeshore.llm.stored import Scratch, selective, text_hash, text_or_empty, without_rows
+from lakeshore.llm.stored import Scratch, same_row, selective, text_hash, text_or_empty, without_rows
 from lakeshore.sources.tables import read_table
 
 PERCENT = 80
@@ -48,17 +48,20 @@ def prefix_length(n: int) -> int:
 
 
 def document_nodes(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node`` of every document."""
+    """``doc_id, text_hash, n_shingles, node, profile`` of every document; the profile
+    counts its shingles in each range of hash values."""
     def nodes(batches):
         shingler = Shingler()
         for batch, texts in _texts(batches):
-            sets = [(len(s), _node(s)) for s in shingler.sets(texts)]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"),
-                                   pa.array([n for n, _ in sets], pa.int64()), pa.array([h for _, h in sets], pa.int64())],
-                                  names=["doc_id", "text_hash", "n_shingles", "node"])
+            sets = [(len(s), _node(s), np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=PROFILE).tolist())
+                    for s in shingler.sets(texts)]
+            sizes, names, profiles = zip(*sets) if sets else ((), (), ())
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
+                                   pa.array(names, pa.int64()), pa.array(profiles, pa.list_(pa.int32()))],
+                                  names=["doc_id", "text_hash", "n_shingles", "node", "profile"])
 
     return docs.select("doc_id", text_hash().alias("text_hash"), "text").mapInArrow(
-        nodes, "doc_id long, text_hash long, n_shingles long, node long")
+        nodes, "doc_id long, text_hash long, n_shingles long, node long, profile array<int>")
 
 
 def document_prefixes(docs: DataFrame) -> DataFrame:
@@ -96,26 +99,20 @@ def document_prefixes(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(prefixes, "shingle long, node long, n int, at int")
 
 
-def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, n, profile, shingles`` of the ``wanted(node)``, from one text of each.
-
-    ``nodes`` is the result of ``document_nodes``.
-    """
-    hashes = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
-    hashes = selective(hashes, "text_hash").select("text_hash")
-    texts = docs.select(text_or_empty().alias("text")).join(hashes, text_hash() == hashes["text_hash"], "left_semi")
+def node_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, shingles`` of the documents named by ``wanted(doc_id, text_hash)``."""
+    wanted = selective(wanted, "text_hash")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = texts.join(wanted, same_row(texts, wanted), "left_semi").select("text")
 
     def sets(batches):
         shingler = Shingler()
         for _, some in _texts(batches):
-            made = [s for s in shingler.sets(some) if len(s)]
-            tops = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=PROFILE).tolist() for s in made]
-            yield pa.record_batch([pa.array([_node(s) for s in made], pa.int64()), pa.array([len(s) for s in made], pa.int32()),
-                                   pa.array(tops, pa.list_(pa.int32())), pa.array([s.tobytes() for s in made], pa.binary())],
-                                  names=["node", "n", "profile", "shingles"])
+            made = list(shingler.sets(some))
+            yield pa.record_batch([pa.array([_node(s) for s in made], pa.int64()),
+                                   pa.array([s.tobytes() for s in made], pa.binary())], names=["node", "shingles"])
 
-    made = texts.mapInArrow(sets, "node long, n int, profile array<int>, shingles binary")
-    return made.dropDuplicates(["node"])
+    return texts.mapInArrow(sets, "node long, shingles binary")
 
 
 def needed_overlap(a: Column, b: Column) -> Column:
@@ -123,16 +120,20 @@ def needed_overlap(a: Column, b: Column) -> Column:
     return F.lit(PERCENT) * (a + b)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs(a, b)`` of nodes whose sets are similar enough."""
-    sizes = sets.select("node", "n", "profile")
-    one = sizes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("profile").alias("profile_a"))
-    two = sizes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("profile").alias("profile_b"))
+def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``pairs(a, b)`` of nodes whose sets are similar enough.
+
+    ``nodes`` has one row of ``document_nodes`` for each node.
+    """
+    one, two = (nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("profile").alias(f"profile_{x}"))
+                for x in "ab")
     # Suffix filter: sets share at most the smaller count of every range of hash values.
     most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    close = (pairs.join(one, "a").join(two, "b")
-             .filter(F.lit(100) * F.least("n_a", "n_b") >= F.lit(PERCENT) * F.greatest("n_a", "n_b"))
-             .filter(most * (100 + PERCENT) >= needed_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b"))
+    close = scratch.store("close", pairs.join(one, "a").join(two, "b")
+                          .filter(F.lit(100) * F.least("n_a", "n_b") >= F.lit(PERCENT) * F.greatest("n_a", "n_b"))
+                          .filter(most * (100 + PERCENT) >= needed_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b"))
+    ends = close.select(F.col("a").alias("node")).unionByName(close.select(F.col("b").alias("node"))).distinct()
+    sets = scratch.store("sets", node_sets(docs, nodes.join(ends, "node", "left_semi").select("doc_id", "text_hash")))
     whole = (close.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
 
@@ -151,7 +152,10 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array([x for x, _ in links], pa.int64()), pa.array([x for _, x in links], pa.int64())],
                                   names=["a", "b"])
 
-    return whole.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    links = whole.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    links = scratch.store("links", links.distinct())
+    scratch.drop("sets", "close")
+    return links
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
@@ -215,18 +219,23 @@ def similar_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     pairs = _ordered_pairs(shared.select(F.col("leader").alias("a"), F.col("node").alias("b")))
     pairs = scratch.store("pairs", pairs)
-    sets = scratch.store("sets", node_sets(docs, nodes, shared.select("node").distinct()))
-    links, seen = scratch.store("links", verified(pairs, sets)), pairs
+    scratch.drop("leaders")
+    # A document stands for its node; a NULL id does so only if there is no other.
+    stands = F.max(F.struct("doc_id", "text_hash")).alias("row")
+    single = scratch.store("single", nodes.filter("n_shingles > 0").groupBy("node").agg(
+        stands, F.any_value("n_shingles").alias("n_shingles"), F.any_value("profile").alias("profile")).select(
+            "node", "row.doc_id", "row.text_hash", "n_shingles", "profile"))
+    links, seen = verified(pairs, single, docs, scratch), pairs
     # Where large components still share a shingle, first compare some members of each:
     # most nodes find a link, and the rest of their pairs need no look.  Then take all pairs.
     for step, choose in (("some", _pairs_of_members), ("all", _pairs_across)):
         labels = connected_components(local_stars(links.toDF("u", "v")), scratch)
         rows = scratch.store(f"rows_{step}", _split_shingles(shared, labels))
         more = scratch.store(f"pairs_{step}", choose(rows).join(seen, ["a", "b"], "left_anti"))
-        links = links.unionByName(scratch.store(f"links_{step}", verified(more, sets)))
+        links = links.unionByName(verified(more, single, docs, scratch))
         seen = seen.unionByName(more)
     labels = connected_components(local_stars(links.toDF("u", "v")), scratch)
-    scratch.drop("sets", "shared")
+    scratch.drop("shared")
 
     placed = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
