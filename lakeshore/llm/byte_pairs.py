@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,9 @@ from lakeshore.llm.shingles import mix
 from lakeshore.llm.tokens import SPACE, PieceEncoder, tokenizer_file
 from lakeshore.sources.tables import read_table
 
-# The split pattern of the rank files, with the white space of \s spelled out.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-         .replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
+# The split pattern of the rank files, and the same with the white space of \s spelled out.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = (PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
 
 KEYS_PER_BUCKET = 4
 
@@ -74,6 +75,12 @@ class PerfectHash:
         return np.where(move < 0, -1 - move, self._moved(hashes, move))
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token ranks from a file with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class Vocabulary:
     """Byte strings by rank, which is also their id."""
 
@@ -87,9 +94,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
-        """From a file with a base64 token and its rank on each line."""
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return cls(read_ranks(path))
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of a pre-token that is no entry, by merging its bytes."""
@@ -124,7 +129,7 @@ class Vocabulary:
             for word, place in zip(new, self.hash.places(new).tolist()):
                 token, number = self.entries[place]
                 found = [number] if token == word else self.merge(word)
-                ids[word] = np.array(found, "<u4").tobytes()
+                ids[word] = array("I", found).tobytes()
             return [b"".join([ids[w] for w in some]) for some in words]
 
         return PieceEncoder(encode)

@@ -10,13 +10,16 @@ Martello and Toth), then best fit, longest pieces first, for the rest.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.byte_pairs import PATTERN, read_ranks
 from lakeshore.llm.numbering import number_within
 from lakeshore.llm.stored import Scratch
 from lakeshore.llm.tokens import PieceEncoder, tokenizer_file
@@ -126,7 +129,7 @@ class PackingPlan:
                         rooms |= 1 << r
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
     """Every document's tokens and a closing separator, cut where they exceed a sequence.
 
     The first piece takes what is left over, so all others are full.  NULL
@@ -134,25 +137,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     Strings of special tokens inside a text are ordinary text.  ``ids`` are kept
     only if asked for.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-
-        def encode(pieces: list[str]) -> Iterator[bytes]:
-            import numpy as np
-
-            for encoded in tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-                yield np.array(encoded.ids, "<u4").tobytes()
-
-        encoder = PieceEncoder(encode)
+        library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = PieceEncoder(lambda pieces: [array("I", library.encode_ordinary(p)).tobytes() for p in pieces])
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.texts(batch.column("text").to_pylist())):
@@ -198,15 +188,15 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
         F.unhex(F.array_join(F.transform(parts, lambda p: F.hex(p["ids"])), "")).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, scratch: Scratch, tokenizer_json: str) -> DataFrame:
-    return pack_pieces(scratch.store("pieces", token_pieces(docs, tokenizer_json)))
+def pack_documents(docs: DataFrame, scratch: Scratch, ranks: dict[bytes, int]) -> DataFrame:
+    return pack_pieces(scratch.store("pieces", token_pieces(docs, ranks)))
 
 
-def read_tokenizer(tokenizers: str | None = None) -> str:
-    with open(tokenizer_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
-        return file.read()
+def packing_ranks(tokenizers: str | None = None) -> dict[bytes, int]:
+    """The vocabulary that documents are packed with."""
+    return read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), Scratch(spark, "packing"), read_tokenizer(tokenizers))
+    return pack_documents(read_table(spark, tables_dir, "documents"), Scratch(spark, "packing"), packing_ranks(tokenizers))
