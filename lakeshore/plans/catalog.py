@@ -6,6 +6,7 @@ grant events, and per-recipient share extracts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ def table_inventory(events: DataFrame) -> DataFrame:
 
 
 def catalog_search(spark: SparkSession, tables_dir: str, catalog: str | None = None,
-                   schema: str | None = None, name_like: str | None = "%staff%") -> DataFrame:
-    """Tables of the inventory matching a catalog, a schema and a name pattern."""
+                   schema: str | None = None, name_like: str | None = None) -> DataFrame:
+    """Tables of the inventory, all or those matching a catalog, a schema and a name pattern."""
     inv = table_inventory(table_events(spark, tables_dir))
     if catalog:
         inv = inv.filter(F.col("catalog_name") == catalog)
@@ -84,22 +85,24 @@ def inferred_lineage(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"))
 
 
-def impacted(spark: SparkSession, edges: DataFrame, start: str, max_depth: int = 5) -> DataFrame:
+def impacted(spark: SparkSession, edges: DataFrame, start: str, max_depth: int | None = None) -> DataFrame:
     """Everything derived from ``start`` directly or transitively, with the
     shortest depth.
 
     A breadth-first search: each step joins only the newly reached nodes to
     the edges and keeps targets not seen before, so every node is expanded
     once (paths are never enumerated) and cycles end the search.  Each step
-    is one join; the loop stops when nothing new is reached or at
-    ``max_depth``.
+    is one join; the loop stops when nothing new is reached, or at
+    ``max_depth`` if one is given.
     """
     ensure_checkpoint_dir(spark)
     links = edges.select("source", "target").distinct()
     frontier = spark.createDataFrame([(start,)], "node string")
     reached = spark.createDataFrame([], "derived string, depth int")
     seen = frontier.select(F.col("node").alias("derived"))
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
+        if max_depth is not None and depth > max_depth:
+            break
         step = (frontier.join(links, frontier["node"] == links["source"])
                 .select(F.col("target").alias("derived")).distinct()
                 .join(seen, "derived", "left_anti"))
@@ -114,7 +117,7 @@ def impacted(spark: SparkSession, edges: DataFrame, start: str, max_depth: int =
 
 
 def lineage_impact(spark: SparkSession, tables_dir: str, start: str = "main_prod.sales.customers",
-                   max_depth: int = 5) -> DataFrame:
+                   max_depth: int | None = None) -> DataFrame:
     """Tables derived from ``start`` in lineage inferred from the audit log."""
     edges = inferred_lineage(table_events(spark, tables_dir))
     path = f"{workspace(spark, 'lineage')}/edges"

@@ -342,8 +342,9 @@ def test_catalog_search_and_batch_scores(spark, tables):
     audit = spark.read.parquet(f"{tables}/audit_log.parquet").collect()
     names = {(e["request_params"] or {}).get("full_name_arg") for e in audit} - {None}
     want = {n for n in names if "staff" in n.split(".")[-1] or "staff" in n}
-    got = {r["full_name"] for r in catalog.catalog_search(spark, tables).collect()}
+    got = {r["full_name"] for r in catalog.catalog_search(spark, tables, name_like="%staff%").collect()}
     assert got == want
+    assert want < {r["full_name"] for r in catalog.catalog_search(spark, tables).collect()}
     scored = users.user_batch_scores(spark, tables)
     typed = users.user_all_formats(spark, tables)
     fields = ["id", "created_at", "firstname", "lastname", "email", "address", "gender", "age_group"]

@@ -341,3 +341,31 @@ def test_running_max_before_matches_window_with_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     want = sorted(tuple(r) for r in df.withColumn("m", F.max("v").over(w)).collect())
     assert got == want
+
+
+def test_lineage_is_followed_to_its_end(spark):
+    from lakeshore.plans.catalog import impacted
+
+    edges = spark.createDataFrame([(f"t{i}", f"t{i + 1}") for i in range(8)] + [("t8", "t3")], "source string, target string")
+    got = {r["derived"]: r["depth"] for r in impacted(spark, edges, "t0").collect()}
+    assert got == {f"t{i}": i for i in range(1, 9)}
+
+
+def test_inserted_rows_must_fit_the_target(spark):
+    from lakeshore.operators.mutations import SchemaMismatch, insert_rows
+
+    rows = spark.createDataFrame([(1, "a", 2.5)], "id int, name string, extra double")
+    target = rows.select("id", "name").schema
+    for by_name in (True, False):
+        with pytest.raises(SchemaMismatch):
+            insert_rows(target, rows, by_name)
+    assert [tuple(r) for r in insert_rows(target, rows.select("name")).collect()] == [(None, "a")]
+
+
+def test_customer_ids_hold_digits_only(spark, tmp_path):
+    from lakeshore.plans.retail import customers_with_key
+
+    rows = spark.createDataFrame([("5",), ("+5",), ("-5",), ("x",)], "customer_id string")
+    rows.write.parquet(str(tmp_path / "shop_customers.parquet"))
+    got = {r["customer_id"]: r["_cid"] for r in customers_with_key(spark, str(tmp_path)).collect()}
+    assert got == {"5": 5, "+5": None, "-5": None, "x": None}
