@@ -34,8 +34,9 @@ def bootstrap(df: DataFrame, committed_at: Column) -> DataFrame:
 
 
 def write_changes(changes: DataFrame, path: str, mode: str = "append") -> None:
-    """Append change rows, one folder per version."""
-    changes.write.mode(mode).partitionBy("_commit_version").parquet(path)
+    """Append change rows, one folder per version; rows are first gathered by
+    version, so that few tasks write to each folder."""
+    changes.hint("rebalance", "_commit_version").write.mode(mode).partitionBy("_commit_version").parquet(path)
 
 
 def load_changes(spark, path: str) -> DataFrame:
@@ -60,6 +61,19 @@ def version_range(changes: DataFrame) -> tuple[int | None, int | None]:
     return row[0], row[1]
 
 
+def last_of(changes: DataFrame, version: int, bounds: tuple[int, int] | None = None) -> int:
+    """The last version; raises if ``version`` lies outside the history.
+
+    ``bounds`` are the first and last version.  Without them the change rows
+    tell, which know nothing of an empty first version or of versions that
+    changed nothing at the end.
+    """
+    lo, hi = bounds or version_range(changes)
+    if hi is None or not lo <= version <= hi:
+        raise VersionNotAvailable(f"version {version} is outside the history [{lo}, {hi}]")
+    return hi
+
+
 def snapshot_as_of(changes: DataFrame, keys: Sequence[str], columns: Sequence[str],
                    version: int, check: bool = True) -> DataFrame:
     """Table contents at ``version``: the latest insert or post-image per key,
@@ -69,9 +83,7 @@ def snapshot_as_of(changes: DataFrame, keys: Sequence[str], columns: Sequence[st
     version raises.
     """
     if check:
-        lo, hi = version_range(changes)
-        if hi is None or version > hi or version < lo:
-            raise VersionNotAvailable(f"version {version} is outside the history [{lo}, {hi}]")
+        last_of(changes, version)
     upto = changes.filter((F.col("_commit_version") <= version)
                           & (F.col("_change_type") != "update_preimage"))
     latest = upto.groupBy(*keys).agg(
@@ -130,29 +142,27 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[
 
 
 def restore(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], version: int,
-            last: int | None = None) -> DataFrame:
+            bounds: tuple[int, int] | None = None) -> DataFrame:
     """Change rows of a new version whose contents equal ``version``.
 
     Compares the current (last) version with the requested one; restoring the
-    current version gives no rows.  The rows carry version last + 1.  ``last``
-    is the table's last version when versions without changes exist after the
-    last change row.
+    current version gives no rows.  The rows carry version last + 1.
+    ``bounds`` as in ``last_of``.
     """
-    lo, hi = version_range(changes)
-    if last is not None:
-        hi = max(hi or 0, last)
-    if hi is None or version > hi or version < lo:
-        raise VersionNotAvailable(f"version {version} is outside the history [{lo}, {hi}]")
+    hi = last_of(changes, version, bounds)
     current = snapshot_as_of(changes, keys, columns, hi, check=False)
     wanted = snapshot_as_of(changes, keys, columns, version, check=False)
     return diff(current, wanted, keys, columns).withColumn(
         "_commit_version", F.lit(hi + 1).cast("long"))
 
 
-def retain(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], horizon: int) -> DataFrame:
+def retain(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], horizon: int,
+           bounds: tuple[int, int] | None = None) -> DataFrame:
     """History from ``horizon`` on: the snapshot at the horizon as inserts of that
-    version, followed by every later change.  Earlier versions are gone."""
-    base = snapshot_as_of(changes, keys, columns, horizon).select(
+    version, followed by every later change.  Earlier versions are gone.
+    ``bounds`` as in ``last_of``."""
+    last_of(changes, horizon, bounds)
+    base = snapshot_as_of(changes, keys, columns, horizon, check=False).select(
         *columns, F.lit("insert").alias("_change_type"), F.lit(horizon).cast("long").alias("_commit_version"))
     later = changes.filter(F.col("_commit_version") > horizon).select(
         *columns, "_change_type", "_commit_version")

@@ -35,6 +35,11 @@ def dataset_footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(row[0]), int(row[1] or 0)
 
 
+def files_for(spark: SparkSession, source: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """How many files of about ``target_bytes`` hold the dataset at ``source``."""
+    return max(1, math.ceil(dataset_footprint(spark, source)[1] / target_bytes))
+
+
 def compact(spark: SparkSession, source: str, target: str,
             target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite ``source`` as about ceil(total bytes / target) files at ``target``.
@@ -42,8 +47,7 @@ def compact(spark: SparkSession, source: str, target: str,
     A round-robin repartition gives files of even size; the data is read and
     written once.
     """
-    _, total = dataset_footprint(spark, source)
-    n = max(1, math.ceil(total / target_bytes))
+    n = files_for(spark, source, target_bytes)
     spark.read.parquet(source).repartition(n).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -75,11 +79,12 @@ def cluster(df: DataFrame, target: str, keys: Sequence[str] | None,
     Range partitioning on the keys (boundaries from a sample) puts similar
     keys in the same file, and sorting within each file orders them there.
     ``keys=None`` rewrites without clustering.  No partition folders are made.
+    Take ``num_files`` from ``files_for``; without it, adaptive execution merges
+    small ranges.
     """
     spark = df.sparkSession
     if keys:
-        n = num_files or spark.sparkContext.defaultParallelism
-        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        df = df.repartitionByRange(*([num_files] if num_files else []), *keys).sortWithinPartitions(*keys)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -144,16 +149,15 @@ def zorder(df: DataFrame, target: str, columns: Sequence[str], num_files: int |
 
     Each column is mapped to one of 2**bits range buckets from sampled
     boundaries, the bucket numbers are bit-interleaved into one Z-value, and
-    the rows are range-partitioned and sorted by it.
+    the rows are range-partitioned and sorted by it.  ``num_files`` as in ``cluster``.
     """
     spark = df.sparkSession
     if len(columns) > 3:
         raise ValueError("Z-order on more than three columns gives little locality")
-    n = num_files or spark.sparkContext.defaultParallelism
     bounds = range_boundaries(df, columns, 2 ** bits)
     buckets = [bucket_of(c, bounds[c], bits) for c in columns]
     z = interleave(buckets, bits)
-    laid = df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
+    laid = df.withColumn("_z", z).repartitionByRange(*([num_files] if num_files else []), "_z").sortWithinPartitions("_z").drop("_z")
     laid.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

@@ -44,6 +44,15 @@ class ExpectationFailed(RuntimeError):
     pass
 
 
+def passes_drops(rules: Sequence[Rule]) -> Column:
+    """True for rows that no drop rule removes."""
+    kept = F.lit(True)
+    for r in rules:
+        if r.action == "drop":
+            kept = kept & ~violated(r.condition)
+    return kept
+
+
 def enforce(df: DataFrame, rules: Sequence[Rule], observation: Observation | None = None) -> DataFrame:
     """Apply the rules to ``df``: fail rules raise, drop rules filter.
 
@@ -56,18 +65,13 @@ def enforce(df: DataFrame, rules: Sequence[Rule], observation: Observation | Non
     if observation is not None:
         metrics = [F.count(F.lit(1)).alias("input_records")]
         metrics += [F.count_if(violated(r.condition)).alias(f"failed_{r.name}") for r in rules]
+        metrics.append(F.count_if(passes_drops(rules)).alias("output_records"))
         df = df.observe(observation, *metrics)
     keep = F.lit(True)
     for r in rules:
         if r.action == "fail":
             keep = keep & fail_if(violated(r.condition), f"expectation {r.name} failed")
-    for r in rules:
-        if r.action == "drop":
-            keep = keep & ~violated(r.condition)
-    out = df.filter(keep)
-    if observation is not None:
-        out = out.observe(Observation(f"{observation._name}_out"), F.count(F.lit(1)).alias("output_records"))
-    return out
+    return df.filter(keep & passes_drops(rules))
 
 
 def quality_report(df: DataFrame, rules: Sequence[Rule], with_output: bool = False) -> DataFrame:
@@ -79,11 +83,7 @@ def quality_report(df: DataFrame, rules: Sequence[Rule], with_output: bool = Fal
     """
     aggs = [F.count(F.lit(1)).alias("input_records")]
     aggs += [F.count_if(violated(r.condition)).alias(f"f{i}") for i, r in enumerate(rules)]
-    drop_rules = [r for r in rules if r.action == "drop"]
-    kept = F.lit(True)
-    for r in drop_rules:
-        kept = kept & ~violated(r.condition)
-    aggs.append(F.count_if(kept).alias("output_records"))
+    aggs.append(F.count_if(passes_drops(rules)).alias("output_records"))
     totals = df.agg(*aggs)
     per_rule = F.inline(
         F.array(

@@ -79,57 +79,6 @@ def ordered_scan(df: DataFrame, order: Sequence[str], index: str = "idx", start:
     return ranged.mapInPandas(scan, out_schema)
 
 
-def next_in_order(df: DataFrame, key: str, order: str, out: str, value: str | None = None) -> DataFrame:
-    """Adds ``out``: the ``value`` (by default the ``order`` value) of the next
-    row of the same ``key`` (NULL for a key's last row), like ``lead`` over a
-    window by key.
-
-    Unlike a window partitioned by key, a key holding a large share of the rows
-    is spread over several range partitions: each partition is scanned in
-    order, and a partition's last row looks at the first row of the next
-    non-empty partition, which is the only thing collected to the driver (one
-    row per partition).  ``key`` must not be NULL.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(key, order).sortWithinPartitions(key, order).checkpoint()
-    value = value or order
-    firsts = ranged.groupBy(F.spark_partition_id().alias("_p")).agg(
-        F.min(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v"))).alias("first")
-    ).collect()
-    by_partition = {r["_p"]: (r["first"]["k"], r["first"]["v"]) for r in firsts}
-    following: dict[int, tuple | None] = {}
-    upcoming = None
-    for p in range(ranged.rdd.getNumPartitions() - 1, -1, -1):
-        following[p] = upcoming
-        if p in by_partition:
-            upcoming = by_partition[p]
-    value_type = ranged.schema[value].dataType
-    out_schema = StructType(list(ranged.schema.fields) + [StructField(out, value_type, True)])
-
-    def scan(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        nxt = following.get(TaskContext.get().partitionId())
-        held = None
-        for pdf in batches:
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            if len(pdf) == 0:
-                continue
-            same = pdf[key].shift(-1) == pdf[key]
-            pdf[out] = pdf[value].shift(-1).where(same, None)
-            held = pdf.iloc[-1:].drop(columns=[out])
-            yield pdf.iloc[:-1]
-        if held is not None:
-            last = held.copy()
-            last[out] = [nxt[1] if nxt is not None and nxt[0] == last[key].iloc[0] else None]
-            yield last
-
-    return ranged.mapInPandas(scan, out_schema)
-
-
 def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: str,
                          how: str = "last") -> DataFrame:
     """Adds ``out``: the last non-NULL ``value`` among earlier rows of the same
@@ -137,7 +86,7 @@ def last_before_in_order(df: DataFrame, key: str, order: str, value: str, out: s
     over a window by key ending one row before.  With ``how="max"`` it is the
     largest such value instead (a running maximum of the rows before).
 
-    Range-partitioned like ``next_in_order``: a key holding a large share of
+    Range-partitioned, not hashed by key: a key holding a large share of
     the rows spans several partitions.  What a partition needs from the ones
     before it - the last value seen for its first key - is worked out on the
     driver from one summary row per partition.  ``key`` must not be NULL.

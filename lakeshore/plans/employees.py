@@ -15,17 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.numbers import whole_number_text
 from lakeshore.functions.times import month_name, parse_date, utc_timestamp_lit
 from lakeshore.functions.util import fail_if
 from lakeshore.operators import history
-from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.mutations import Clause, merge, src, upsert
 from lakeshore.operators.quality import Rule, enforce, quality_report
-from lakeshore.operators.sequence import next_in_order, ordered_scan
+from lakeshore.operators.sequence import ordered_scan
 from lakeshore.session import workspace
 from lakeshore.sources.tables import read_table, write_table
 
@@ -33,7 +32,6 @@ FEED_TABLE = "staff_feed"
 KEY = ["EmployeeID"]
 COLUMNS = ["EmployeeID", "FirstName", "Country", "Department", "Salary", "HireDate", "ProcessDate"]
 CHANGE_COLUMNS = COLUMNS + ["_change_type", "_commit_version", "_commit_timestamp"]
-MAX_BROADCAST_FILES = 1_000_000
 
 
 def employee_rules() -> tuple[Rule, ...]:
@@ -78,10 +76,23 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employee_silver_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze with provenance, then typed silver in append mode (every operation
     kept as data), with the warn rules counted and rows without an id dropped."""
-    ws = workspace(spark, "employee_silver_append")
-    bronze = write_table(employees_bronze(read_table(spark, tables_dir, FEED_TABLE)), f"{ws}/bronze")
-    silver = enforce(parse_changes(bronze), employee_rules())
-    return write_table(silver, f"{ws}/silver")
+    return append_silver(read_table(spark, tables_dir, FEED_TABLE), workspace(spark, "employee_silver_append"))
+
+
+def append_silver(raw: DataFrame, folder: str) -> DataFrame:
+    """Adds raw change rows to ``folder``/bronze and typed ones to ``folder``/silver.
+
+    One row with the count of every rule goes to ``folder``/quality_metrics; the
+    counts are taken while silver is written.  Returns the whole silver table.
+    """
+    spark = raw.sparkSession
+    stored = workspace(spark, "employee_load")
+    landed = write_table(employees_bronze(raw), stored)
+    landed.write.mode("append").parquet(f"{folder}/bronze")
+    counts = Observation("employee_rules")
+    silver = write_table(enforce(parse_changes(landed), employee_rules(), counts), f"{folder}/silver", mode="append")
+    spark.createDataFrame([counts.get]).write.mode("append").parquet(f"{folder}/quality_metrics")
+    return silver
 
 
 def totals_by_country(rows: DataFrame) -> DataFrame:
@@ -117,14 +128,14 @@ def distinct_changes(changes: DataFrame, version: Column | None = None) -> DataF
     """
     values = F.struct(*COLUMNS, "Operation")
     aggs = [
-        F.size(F.collect_set(values)).alias("_variants"),
-        F.min_by(values, version if version is not None else F.lit(0)).alias("_row"),
+        F.min(values).alias("_row"),
+        F.max(values).alias("_other"),
     ]
     if version is not None:
         aggs.append(F.min(version).alias("_v"))
     grouped = changes.filter(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID", "ProcessDate").agg(*aggs)
     checked = grouped.filter(
-        fail_if(F.col("_variants") > 1, "conflicting changes for one employee on one date"))
+        fail_if(F.col("_row") != F.col("_other"), "conflicting changes for one employee on one date"))
     keep = ["_row.*"] + (["_v"] if version is not None else [])
     return checked.select(*keep)
 
@@ -146,11 +157,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """SCD type 2: one row per new or update change with ``[__START_AT, __END_AT)``.
 
     The end is the date of the employee's next change of any kind, delete
-    included, so it is found before deletes are removed.  The scan is range
-    partitioned on (employee, date), so an employee with very many changes is
-    spread over several tasks.
+    included, so it is found before deletes are removed.  An employee has at
+    most one change per date here, so the window's groups stay small.
     """
-    with_end = next_in_order(changes, "EmployeeID", "ProcessDate", "__END_AT")
+    by_date = Window.partitionBy("EmployeeID").orderBy("ProcessDate")
+    with_end = changes.withColumn("__END_AT", F.lead("ProcessDate").over(by_date))
     return with_end.filter(F.col("Operation") != "delete").select(
         *[c for c in COLUMNS if c != "ProcessDate"],
         F.col("ProcessDate").alias("__START_AT"), "__END_AT",
@@ -163,13 +174,9 @@ def employee_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_history(intervals: DataFrame) -> DataFrame:
-    """Per employee version: its salary, the salary of the version before, and the change.
-
-    The previous version is found with the same range-partitioned scan as the
-    interval ends, ordered backwards in time.
-    """
-    backwards = intervals.withColumn("_back", -F.unix_date("__START_AT"))
-    prev = next_in_order(backwards, "EmployeeID", "_back", "previous_salary", value="Salary")
+    """Per employee version: its salary, the salary of the version before, and the change."""
+    by_start = Window.partitionBy("EmployeeID").orderBy("__START_AT")
+    prev = intervals.withColumn("previous_salary", F.lag("Salary").over(by_start))
     return prev.select(
         "EmployeeID", "__START_AT", "__END_AT", "Salary", "previous_salary",
         (F.col("Salary") - F.col("previous_salary")).alias("salary_change"),
@@ -277,10 +284,7 @@ def version_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
     versions.  The windows run after the per-(employee, version) aggregate, so
     even the busiest employee contributes at most one row per change file.
     """
-    # One row per change file: broadcast once counted, so a file holding many
-    # change rows never concentrates in one join task.
-    file_version = broadcast_if_small(versions.select("source_file", "_commit_version"), MAX_BROADCAST_FILES)
-    tagged = changes.join(file_version, "source_file")
+    tagged = changes.join(versions.select("source_file", "_commit_version"), "source_file")
     distinct = distinct_changes(tagged, F.col("_commit_version"))
     per_version = distinct.groupBy("EmployeeID", "_v").agg(
         F.max_by(F.struct(*COLUMNS, "Operation"), "ProcessDate").alias("r"))
@@ -319,6 +323,11 @@ def last_version(spark: SparkSession, changes_path: str) -> int:
     return int(versions.agg(F.max("_commit_version")).first()[0] or 0)
 
 
+def version_bounds(spark: SparkSession, changes_path: str) -> tuple[int, int]:
+    """The first version, which is empty, and the last."""
+    return 0, last_version(spark, changes_path)
+
+
 def build_change_table(spark: SparkSession, tables_dir: str) -> str:
     """Write the employee change table, one folder per version; returns its path."""
     ws = workspace(spark, "employee_history")
@@ -365,19 +374,29 @@ def employee_restore_version(spark: SparkSession, tables_dir: str, version: int
     The new rows are appended to the change table, so every earlier version
     stays queryable.
     """
-    path = build_change_table(spark, tables_dir)
+    return restore_version(spark, build_change_table(spark, tables_dir), version)
+
+
+def restore_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """Appends a version equal to ``version`` to the change table at ``path`` and
+    to the version table beside it; returns its change rows."""
     changes = history.load_changes(spark, path)
-    restored = history.restore(changes, KEY, COLUMNS, version, last=last_version(spark, path))
+    bounds = version_bounds(spark, path)
+    restored = history.restore(changes, KEY, COLUMNS, version, bounds)
     restored = write_table(restored, f"{workspace(spark, 'employee_restore')}/changes")
     stamped = restored.withColumn("_commit_timestamp", F.current_timestamp())
     history.write_changes(stamped.select(*CHANGE_COLUMNS), path, mode="append")
+    added = spark.range(1).select(F.lit(None).cast("string").alias("source_file"),
+                                  F.lit(bounds[1] + 1).cast("long").alias("_commit_version"),
+                                  F.current_timestamp().alias("_commit_timestamp"))
+    added.write.mode("append").parquet(path.rsplit("/", 1)[0] + "/versions")
     return restored.select(*COLUMNS, "_change_type", "_commit_version")
 
 
 def employee_history_retention(spark: SparkSession, tables_dir: str, horizon: int = 2) -> DataFrame:
     """History from ``horizon`` on, written to a new path; older versions are gone."""
     path = build_change_table(spark, tables_dir)
-    kept = history.retain(history.load_changes(spark, path), KEY, COLUMNS, horizon)
+    kept = history.retain(history.load_changes(spark, path), KEY, COLUMNS, horizon, version_bounds(spark, path))
     out = f"{workspace(spark, 'employee_retention')}/changes"
     history.write_changes(kept, out, mode="overwrite")
     return history.load_changes(spark, out).select(*COLUMNS, "_change_type", "_commit_version")

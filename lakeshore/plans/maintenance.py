@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore.functions.times import utc_timestamp_lit
 from lakeshore.operators import layout
 from lakeshore.session import workspace
-from lakeshore.sources.tables import read_table
+from lakeshore.sources.tables import read_table, table_path
 
 DEFAULT_CLUSTER_KEYS = ("service_name", "event_time")
 DEFAULT_ZORDER_COLUMNS = ("customer_id", "notifications", "order_id")
@@ -33,14 +33,16 @@ def cluster_by(spark: SparkSession, tables_dir: str,
                keys: Sequence[str] | None = DEFAULT_CLUSTER_KEYS) -> DataFrame:
     """Audit events rewritten so similar service and time lie in the same files."""
     target = f"{workspace(spark, 'cluster_by')}/audit"
-    return layout.cluster(read_table(spark, tables_dir, "audit_log"), target, list(keys) if keys else None)
+    return layout.cluster(read_table(spark, tables_dir, "audit_log"), target, list(keys) if keys else None,
+                          num_files=layout.files_for(spark, table_path(tables_dir, "audit_log")))
 
 
 def zorder_by(spark: SparkSession, tables_dir: str,
               columns: Sequence[str] = DEFAULT_ZORDER_COLUMNS) -> DataFrame:
     """Order lines rewritten for locality on customer, notification flag and order id."""
     target = f"{workspace(spark, 'zorder_by')}/orders"
-    return layout.zorder(read_table(spark, tables_dir, "order_drops"), target, list(columns))
+    return layout.zorder(read_table(spark, tables_dir, "order_drops"), target, list(columns),
+                         num_files=layout.files_for(spark, table_path(tables_dir, "order_drops")))
 
 
 def compact_dataset(spark: SparkSession, source: str,

@@ -18,8 +18,7 @@ from lakeshore.functions.times import USER_CREATION_FORMAT, parse_timestamp
 from lakeshore.operators.mutations import Clause, delete_where, merge, update_where
 from lakeshore.session import workspace
 from lakeshore.sources.json_lines import apply_hints, infer_fields, read_json_lines
-from lakeshore.operators.joins import broadcast_if_small
-from lakeshore.sources.lines import (MAX_BROADCAST_HEADERS, SEPARATORS, field_at, field_by_name, positional,
+from lakeshore.sources.lines import (SEPARATORS, field_at, field_by_name, positional,
                                      rescue_delimited, typed_text, with_fields, with_header)
 from lakeshore.sources.tables import read_table, write_table
 
@@ -280,7 +279,7 @@ def user_file_metadata(spark: SparkSession, tables_dir: str, ingested_at=None) -
     for fmt, sep in SEPARATORS.items():
         parsed = with_fields(lines.filter(F.col("file_format") == fmt), sep)
         headers = parsed.filter(F.col("line_no") == 0).select("file_path", F.size("fields").alias("_width"))
-        rows = parsed.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "file_path", "left").select(
+        rows = parsed.join(headers, "file_path", "left").select(
             "file_path", "file_format", "modified_at", (F.col("line_no") > 0).alias("data"),
             ((F.col("line_no") > 0) & (F.size("fields") > F.col("_width"))).alias("bad"))
         delimited.append(rows)

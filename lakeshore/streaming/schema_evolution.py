@@ -44,7 +44,7 @@ def json_file_lines(spark: SparkSession, source: str, root: str | None, max_file
     """Streamed JSON files as (file_path, line_no, line), oldest file first."""
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true").load(source))
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.posexplode(F.split(body, "\n")).alias("line_no", "line"),

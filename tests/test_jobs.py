@@ -283,16 +283,80 @@ def test_inferred_lineage_equals_a_window_lookup(spark, tables):
     assert got == want and len(got) > 0
 
 
-def test_state_folders_are_replaced_one_by_one(spark, tables):
+def test_only_listed_states_are_returned_and_replaced(spark, tmp_path):
     from lakeshore.plans import retail
 
-    path = f"{workspace(spark, 'test_states')}/orders"
-    first = retail.orders_by_state(spark, tables, states=("CA", "NY"), path=path)
-    before = first.groupBy("state").count().collect()
-    again = retail.orders_by_state(spark, tables, states=("NY", "TX"), path=path)
-    after = {r["state"]: r["count"] for r in again.groupBy("state").count().collect()}
-    assert set(after) == {"CA", "NY", "TX"}
-    assert {r["state"]: r["count"] for r in before}["NY"] == after["NY"]
+    # Made-up customers and orders; the second load has no orders from NY any more.
+    def load(name, customers):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(customers, "customer_id string, customer_name string, state string, city string").write.parquet(
+            f"{folder}/shop_customers.parquet")
+        spark.createDataFrame([(1, 10, 0, 3, None), (2, 20, 86400, None, None), (3, 30, None, 2, None)],
+                              "customer_id long, order_number long, order_datetime long, number_of_line_items long, "
+                              "promo_info string").write.parquet(f"{folder}/shop_orders.parquet")
+        return folder
+
+    before = load("before", [("1", "a", "CA", "x"), ("2", "b", "NY", "y"), ("3", "c", "TX", "z"), ("+3", "d", "TX", "z")])
+    after = load("after", [("1", "a", "CA", "x"), ("3", "c", "TX", "z")])
+    path = str(tmp_path / "orders")
+
+    def numbers(folder, *states):
+        got = retail.orders_by_state(spark, folder, states=states, path=path).collect()
+        return sorted((r["state"], r["order_number"], str(r["order_date"]), r["is_large_order"]) for r in got)
+
+    california, new_york = ("CA", 10, "1970-01-01", True), ("NY", 20, "1970-01-02", False)
+    assert numbers(before, "CA", "NY") == [california, new_york]
+    assert numbers(before, "TX") == [("TX", 30, "None", False)]
+    assert numbers(after, "NY") == []
+    assert sorted(r["order_number"] for r in spark.read.parquet(path).collect()) == [10, 30]
+    assert numbers(after, "WA") == []
+
+
+# Made-up change files: the last one only repeats an old change, so its version changes nothing.
+STAFF_FILES = [("/f1.csv", "1", "Ann", "us", "10.0", "2020-01-31", "NEW", "2024-01-01"),
+               ("/f1.csv", "2", "Bob", "fr", "-5", "bad", "new", "2024-01-01"),
+               ("/f1.csv", None, "Cid", "gr", "7", None, "new", "2024-01-01"),
+               ("/f2.csv", "1", "Ann", "us", "12", "2020-01-31", "update", "2024-02-01"),
+               ("/f2.csv", "2", "Bob", "fr", "-5", None, "delete", "2024-02-02"),
+               ("/f3.csv", "1", "Ann", "us", "10.0", "2020-01-31", "NEW", "2024-01-01")]
+
+
+@pytest.fixture()
+def staff(spark, tmp_path):
+    rows = spark.createDataFrame(STAFF_FILES, "source_file string, EmployeeID string, FirstName string, Country string, "
+                                 "Salary string, HireDate string, Operation string, ProcessDate string")
+    rows.withColumn("Department", F.lit("IT")).write.parquet(str(tmp_path / "staff_feed.parquet"))
+    return str(tmp_path)
+
+
+def test_versions_without_change_rows_can_be_restored_and_kept(spark, staff):
+    def restored(version):
+        got = employees.employee_restore_version(spark, staff, version).collect()
+        return sorted((r["EmployeeID"], r["_change_type"], r["Salary"], r["_commit_version"]) for r in got)
+
+    assert restored(3) == restored(2) == []
+    assert restored(0) == [(1, "delete", 12, 4)]
+    assert restored(1) == [(1, "update_postimage", 10, 4), (1, "update_preimage", 12, 4), (2, "insert", -5, 4)]
+    for horizon, versions in ((0, [1, 1, 2, 2, 2]), (2, [2]), (3, [3])):
+        kept = employees.employee_history_retention(spark, staff, horizon)
+        assert sorted(r["_commit_version"] for r in kept.collect()) == versions
+    for job in (employees.employee_restore_version, employees.employee_history_retention):
+        with pytest.raises(history.VersionNotAvailable):
+            job(spark, staff, 4)
+    path = employees.build_change_table(spark, staff)
+    employees.restore_version(spark, path, 1)
+    assert employees.last_version(spark, path) == 4
+
+
+def test_silver_load_counts_its_rules(spark, staff, tmp_path):
+    out = str(tmp_path / "out")
+    got = employees.append_silver(spark.read.parquet(f"{staff}/staff_feed.parquet"), out).collect()
+    assert sorted((r["EmployeeID"], r["Country"], r["Salary"], r["HireMonthName"], r["HireYear"], r["Operation"]) for r in got
+                  if r["HireDate"]) == [(1, "US", 10, "January", 2020, "new")] * 2 + [(1, "US", 12, "January", 2020, "update")]
+    counts = spark.read.parquet(f"{out}/quality_metrics").first().asDict()
+    assert counts == {"input_records": 6, "failed_check_country": 2, "failed_check_salary": 2, "failed_check_null_id": 1,
+                      "output_records": 5}
+    assert "ingestion_time" in spark.read.parquet(f"{out}/bronze").columns
 
 
 def test_widening_load_needs_schema_merge(spark, tables):

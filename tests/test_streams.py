@@ -54,3 +54,55 @@ def test_rerun_reads_nothing_twice(spark, landing):
     more = stream_json_evolving(spark, str(landing / "in"), table, DECLARED, root=str(landing / "in"))
     assert sorted(r["id"] for r in more.collect()) == [1, 2, 3]
 
+
+
+def test_failed_refresh_changes_nothing_and_the_next_one_goes_on(spark, tmp_path):
+    from lakeshore.streaming.files import incremental_refresh
+
+    landing, tables = tmp_path / "orders", tmp_path / "tables"
+    landing.mkdir()
+
+    def land(name, customer):
+        order = {"order_id": 1, "order_timestamp": "2022-01-05 10:00:00", "customer_id": customer, "notifications": "Y"}
+        (landing / name).write_text(json.dumps(order) + "\n")
+
+    def counts():
+        return [spark.read.parquet(str(tables / t)).count() for t in ("bronze", "silver", "gold")]
+
+    def refresh():
+        return incremental_refresh(spark, str(landing), str(tables)).first()["total_daily_orders"]
+
+    land("a.json", 5)
+    assert refresh() == 1
+    land("b.json", None)
+    for _ in range(2):
+        with pytest.raises(Exception, match="valid_id"):
+            refresh()
+        assert counts() == [1, 1, 1]
+    (landing / "b.json").unlink()
+    land("c.json", 6)
+    assert refresh() == 2
+    assert counts() == [2, 2, 1]
+
+
+def test_refresh_resumes_after_bronze(spark, tmp_path):
+    from lakeshore.streaming.files import incremental_refresh, order_file_stream
+    from lakeshore.streaming.runner import run_available
+
+    landing, tables = tmp_path / "orders", str(tmp_path / "tables")
+    landing.mkdir()
+    order = {"order_id": 1, "order_timestamp": "2022-01-05 10:00:00", "customer_id": 1, "notifications": "Y"}
+    (landing / "a.json").write_text(json.dumps(order) + "\n")
+    # As if the refresh had been stopped between bronze and silver.
+    run_available(order_file_stream(spark, str(landing)), f"{tables}/_checkpoints/bronze", sink=f"{tables}/bronze")
+    assert incremental_refresh(spark, str(landing), tables).first()["total_daily_orders"] == 1
+    assert spark.read.parquet(f"{tables}/bronze").count() == 1
+
+
+def test_inventory_counts_every_line(spark, tmp_path):
+    from lakeshore.sources.files import file_inventory
+
+    for name, text in {"a.csv": "x\n\n", "b.json": "{}\n", "c.txt": "", "d.txt": "no end"}.items():
+        (tmp_path / name).write_text(text)
+    got = {r["file_path"]: (r["file_format"], r["line_count"], r["size_bytes"]) for r in file_inventory(spark, str(tmp_path)).collect()}
+    assert got == {"/a.csv": ("csv", 2, 3), "/b.json": ("json", 1, 3), "/d.txt": ("text", 1, 6)}
