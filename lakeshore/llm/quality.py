@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.stored import Scratch, text_hash, without_rows
@@ -26,6 +26,8 @@ BLOCK = 1024  # characters within which a repeated n-gram shows
 SHORT = 50  # a text's scores count as if this many characters of its language's median were added
 KEPT_BACK = 4  # one in so many trusted documents sets the limits
 SPREAD = 4.0  # limits lie this many times as far from the median as the outermost trusted percent
+MIDDLE_KNOWN, EDGE_KNOWN = 10, 100  # with so many documents, a language's own median and outermost percent count half
+TYPICAL = {"entropy": 0.25, "fresh": -0.04}  # from the median to the outermost percent of ordinary text
 
 
 def _grams(text: str | None) -> Iterator[np.ndarray]:
@@ -180,37 +182,61 @@ def document_scores(docs: DataFrame, model: DataFrame) -> DataFrame:
     return scores.select("doc_id", "text_hash", "lang", "chars", (F.col("total") / some).alias("entropy"), (F.col("fresh") / some).alias("fresh"))
 
 
-def _limits(name: str, middle: Column, edge: Column) -> list[Column]:
-    return [middle.alias(f"{name}_middle"), (middle + SPREAD * (edge - middle)).alias(f"{name}_limit")]
+def _trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, kept_back`` of trusted documents; of every language at least one with text is kept back."""
+    trusted = labels.filter("quality = 1").select("doc_id").distinct()
+    order = F.xxhash64("doc_id")
+    first = (docs.filter("text <> ''").select("doc_id", "lang").join(trusted, "doc_id").groupBy("lang")
+             .agg(F.min_by("doc_id", order).alias("doc_id")).select("doc_id", F.lit(True).alias("first")).distinct())
+    return trusted.join(first, "doc_id", "left").select(
+        "doc_id", (F.col("first").isNotNull() | (F.pmod(order, F.lit(KEPT_BACK)) == 0)).alias("kept_back"))
+
+
+def _with_limits(scores: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """Adds ``entropy_middle, entropy_limit, fresh_middle, fresh_limit`` for each row's language.
+
+    The fewer documents of a language are ``known``, the more its median and
+    spread are taken from all languages.  Only a higher perplexity is its own from
+    the first document on, as the model may know little of the language.
+    """
+    edges = {"entropy": 0.99, "fresh": 0.01}
+    middles = [x for c in edges for x in (F.count(c).alias(f"{c}_n"), F.percentile_approx(c, 0.5, 10_000).alias(f"{c}_middle"))]
+    spreads = [(F.percentile_approx(c, edge, 10_000) - F.percentile_approx(c, 0.5, 10_000)).alias(f"{c}_away") for c, edge in edges.items()]
+    by_language = scratch.store("languages", known.groupBy("lang").agg(*middles, *spreads))
+    overall = known.agg(*middles).first()
+    # One document of a language shows no spread.
+    spread = by_language.agg(*[((F.coalesce(F.sum(F.col(f"{c}_away") * (F.col(f"{c}_n") - 1)), F.lit(0.0)) + TYPICAL[c] * EDGE_KNOWN)
+                                / (F.coalesce(F.sum(F.greatest(F.col(f"{c}_n") - 1, F.lit(0))), F.lit(0)) + EDGE_KNOWN)).alias(c) for c in edges]).first()
+    columns, defaults = [], {}
+    for c in edges:
+        n, own, away = (F.col(f"{c}_{x}") for x in ("n", "middle", "away"))
+        every = F.lit(overall[f"{c}_middle"]).cast("double")
+        start = F.greatest(own, every) if c == "entropy" else every
+        middle = (own * n + start * MIDDLE_KNOWN) / (n + MIDDLE_KNOWN)
+        away = (away * n + spread[c] * EDGE_KNOWN) / (n + EDGE_KNOWN)
+        columns += [middle.alias(f"{c}_middle"), (middle + SPREAD * away).alias(f"{c}_limit")]
+        defaults |= {f"{c}_middle": every, f"{c}_limit": every + SPREAD * spread[c]}
+    return scores.join(by_language.select("lang", *columns), "lang", "left").withColumns(
+        {c: F.coalesce(c, x) for c, x in defaults.items()})
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id, text_hash, lang, perplexity, perplexity_limit, fresh, fresh_limit, good`` of every document.
 
     Trusted text are the documents labelled ``quality`` 1.  The model learns from
-    most of them, and the others, which it has not seen, set the limits.  A document is poor if
+    most of them, and the others, which it has not seen, set the limits of
+    perplexity; all of them set those of fresh n-grams.  A document is poor if
     its perplexity is far above, or its share of fresh n-grams far below, that of
     nearly all trusted documents of its language; languages without trusted
     documents (and NULL) take the limits of all.  An empty text is good, as is
     everything when no document is trusted.
     """
-    trusted = labels.filter("quality = 1").select("doc_id").distinct()
-    kept_back = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_BACK)) == 0
-    model = train(docs.select("doc_id", "text").join(trusted.filter(~kept_back), "doc_id", "left_semi"), scratch)
+    trusted = scratch.store("trusted", _trusted(docs, labels))
+    model = train(docs.select("doc_id", "text").join(trusted.filter("NOT kept_back"), "doc_id", "left_semi"), scratch)
     scores = scratch.store("scores", document_scores(docs, model))
-    known = scores.join(trusted.filter(kept_back), "doc_id", "left_semi").filter("chars > 0")
-    known = scratch.store("trusted", known.select("lang", "entropy", "fresh"))
-
-    def limits(by: list[str]) -> DataFrame:
-        q = {(c, p): F.percentile_approx(c, p, 10_000) for c, p in (("entropy", 0.5), ("entropy", 0.99), ("fresh", 0.5), ("fresh", 0.01))}
-        return known.groupBy(*by).agg(*_limits("entropy", q["entropy", 0.5], q["entropy", 0.99]),
-                                      *_limits("fresh", q["fresh", 0.5], q["fresh", 0.01]))
-
-    names = [f"{c}_{kind}" for c in ("entropy", "fresh") for kind in ("middle", "limit")]
-    overall = limits([]).first()
-    by_language = limits(["lang"])
-    placed = scores.join(by_language, "lang", "left").withColumns(
-        {c: F.coalesce(c, F.lit(overall[c]).cast("double")) for c in names})
+    known = scratch.store("known", scores.filter("chars > 0").join(trusted, "doc_id").select(
+        "lang", F.when(F.col("kept_back"), F.col("entropy")).alias("entropy"), "fresh"))
+    placed = _with_limits(scores, known, scratch)
     # Little text says little: short texts are drawn towards the median.
     drawn = {c: (F.col(c) * F.col("chars") + F.col(f"{c}_middle") * SHORT) / (F.col("chars") + SHORT) for c in ("entropy", "fresh")}
     good = (drawn["entropy"] <= F.col("entropy_limit")) & (drawn["fresh"] >= F.col("fresh_limit"))

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.llm import quality
@@ -54,6 +55,18 @@ def test_held_out_documents_are_told_apart(spark, tables):
     assert good <= 0.02 and poor <= 0.2
 
 
+@pytest.mark.parametrize("trusted", [1, 2, 3])
+def test_clean_documents_stay_in_a_language_with_few_labels(spark, tables, trusted):
+    docs = spark.read.parquet(os.path.join(tables, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
+    german = labels.join(docs.filter("lang = 'de'"), "doc_id", "left_semi")
+    few = german.filter("quality = 1").orderBy("doc_id").limit(trusted)
+    judged = quality.judge_quality(docs, labels.join(german, "doc_id", "left_anti").unionByName(few), Scratch(spark, "test"))
+    counts = {(r["quality"], r["good"]): r["count"] for r in judged.join(german, "doc_id").groupBy("quality", "good").count().collect()}
+    assert counts[1, True] > 30 and (1, False) not in counts
+    assert counts.get((0, True), 0) <= 0.2 * counts[0, False]
+
+
 def test_odd_rows_and_no_trusted_text(spark, odd_documents, no_documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     some = spark.createDataFrame([(i, 1, None) for i in range(20, 40)] + [(None, 1, 0), (21, 1, 1), (22, None, 1)], none.schema)
