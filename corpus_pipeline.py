@@ -29,7 +29,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places every document's tokens in sequences of 2048."""
+    """Packs the documents' tokens into sequences of at most 2048."""
     return packing.pack_documents(docs, Scratch(spark, "pack_into_sequences"), packing.packing_ranks())
 
 

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.byte_pairs import PATTERN, read_ranks
-from lakeshore.llm.numbering import number_within
 from lakeshore.llm.stored import Scratch
 from lakeshore.llm.tokens import PieceEncoder, tokenizer_file
 from lakeshore.sources.tables import read_table
@@ -135,14 +136,15 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPAC
     The first piece takes what is left over, so all others are full.  NULL
     counts as an empty text, which is one piece with the separator alone.
     Strings of special tokens inside a text are ordinary text.  ``ids`` are kept
-    only if asked for.
+    only if asked for.  ``nth`` counts the pieces of equal length within each ``part``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", *["ids"] * keep_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         encoder = PieceEncoder(lambda pieces: [array("I", library.encode_ordinary(p)).tobytes() for p in pieces])
+        part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.texts(batch.column("text").to_pylist())):
@@ -151,13 +153,14 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPAC
                 while start < total:
                     length = (total - start) % capacity or capacity
                     some = ids[4 * start:4 * (start + length)]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(some), some)[:len(names)])
+                    rows.append((doc_id, piece, start, length, zlib.crc32(some), part, seen[length], some)[:len(names)])
+                    seen[length] += 1
                     start, piece = start + length, piece + 1
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long" + ", ids binary" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -165,7 +168,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to a stored table of pieces.
 
     Only one count per length reaches the driver, and the plan that it sends back
-    has a few rows per length.
+    has a few rows per length.  Pieces are numbered where they lie, from the counts
+    of the parts before theirs, so that their ids are not shuffled for it.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -173,23 +177,40 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         [(p.length, p.first_piece, p.first_piece + p.sequences * p.each, p.each, p.first_sequence, p.offset)
          for p in PackingPlan(counts, capacity).placements if p.sequences],
         "length long, _from long, _to long, _each long, _sequence long, _offset long")
-    numbered = number_within(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "_number")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "length", "part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    numbered = pieces.join(F.broadcast(starts), ["length", "part"]).withColumn("_number", F.col("_start") + F.col("nth"))
     within = F.col("_number") - F.col("_from")
     return (numbered.join(F.broadcast(plan), "length").filter("_number >= _from AND _number < _to")
             .withColumn("sequence_id", (F.col("_sequence") + F.floor(within / F.col("_each"))).cast("long"))
             .withColumn("offset", F.col("_offset") + F.col("length") * (within % F.col("_each")))
-            .select(*pieces.columns, "sequence_id", "offset"))
+            .select(*pieces.drop("part", "nth").columns, "sequence_id", "offset"))
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids``: the token ids (32-bit little-endian) of every sequence, from pieces with ``ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(
-        F.unhex(F.array_join(F.transform(parts, lambda p: F.hex(p["ids"])), "")).alias("ids"))
+    """``sequence_id, ids, pieces``, from pieces with ``ids``.
+
+    ``ids`` are the token ids (32-bit little-endian) of the sequence, and
+    ``pieces`` tells in order which part of which document lies at each offset.
+    """
+    place = ["offset", "doc_id", "piece", "start", "length"]
+    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(*place, "ids"))).alias("parts"))
+    return parts.select(
+        "sequence_id", F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), "")).alias("ids"),
+        F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in place])).alias("pieces"))
 
 
 def pack_documents(docs: DataFrame, scratch: Scratch, ranks: dict[bytes, int]) -> DataFrame:
-    return pack_pieces(scratch.store("pieces", token_pieces(docs, ranks)))
+    """The documents' tokens as ``packed_sequences``."""
+    return packed_sequences(pack_pieces(scratch.store("pieces", token_pieces(docs, ranks, keep_ids=True))))
+
+
+def piece_places(sequences: DataFrame) -> DataFrame:
+    """Where every piece lies in ``packed_sequences``, with a checksum of its ids there."""
+    ids = F.substring("ids", 4 * F.col("p.offset").cast("int") + 1, 4 * F.col("p.length").cast("int"))
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("p")).select(
+        "p.doc_id", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")
 
 
 def packing_ranks(tokenizers: str | None = None) -> dict[bytes, int]:
@@ -199,4 +220,5 @@ def packing_ranks(tokenizers: str | None = None) -> dict[bytes, int]:
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), Scratch(spark, "packing"), packing_ranks(tokenizers))
+    docs = read_table(spark, tables_dir, "documents")
+    return piece_places(pack_documents(docs, Scratch(spark, "packing"), packing_ranks(tokenizers)))
