@@ -102,8 +102,12 @@ class PackingPlan:
         spare = {x: n - (x == length) - (x == most) for x, n in self.left.items()}
         beside = max((x for x, n in spare.items() if n > 0 and x <= room - most), default=0)
         longer = sorted(x for x, n in self.left.items() for _ in range(min(2, n - (x == length))) if beside < x <= room)
-        if len(longer) > 1 and most < longer[0] + longer[1] <= room:
-            return None  # two pieces that are both longer than the one beside
+        low, high = 0, len(longer) - 1
+        while low < high:
+            both = longer[low] + longer[high]
+            if most < both <= room:
+                return None  # two pieces that are both longer than the one beside
+            low, high = (low, high - 1) if both > room else (low + 1, high)
         return (length, most, beside) if beside else (length, most)
 
     def _best_fit(self) -> None:
