@@ -175,9 +175,12 @@ def document_scores(docs: DataFrame, model: DataFrame) -> DataFrame:
     if len(parts) > 1:
         for part in parts[1:]:
             scores = scores.unionByName(part)
-        # Rows that repeat id, text and language add up alike in all sums.
+        # Rows that repeat id, text and language score alike: they are added up together and given back as many.
+        same = (F.count(F.lit(1)) / len(parts)).cast("int")
         scores = scores.groupBy("doc_id", "text_hash", "lang").agg(
-            (F.sum("chars") / len(parts)).cast("long").alias("chars"), F.sum("total").alias("total"), F.sum("fresh").alias("fresh"))
+            same.alias("same"), (F.sum("chars") / len(parts) / same).cast("long").alias("chars"),
+            (F.sum("total") / same).alias("total"), (F.sum("fresh") / same).cast("long").alias("fresh"))
+        scores = scores.withColumn("same", F.explode(F.array_repeat(F.lit(0), F.col("same"))))
     some = F.nullif("chars", F.lit(0))
     return scores.select("doc_id", "text_hash", "lang", "chars", (F.col("total") / some).alias("entropy"), (F.col("fresh") / some).alias("fresh"))
 

@@ -31,7 +31,8 @@ def test_shards_score_like_one_table(spark, odd_documents, monkeypatch):
     model = quality.train(odd_documents, Scratch(spark, "test"))
 
     def scores():
-        rows = quality.document_scores(odd_documents.dropDuplicates(["doc_id", "text"]), model).collect()
+        rows = quality.document_scores(odd_documents, model).collect()
+        assert len(rows) == odd_documents.count()
         return {(r["doc_id"], r["text_hash"]): (r["chars"], r["entropy"], r["fresh"]) for r in rows}
 
     whole = scores()
