@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.stored import Scratch, text_hash, without_rows
+from lakeshore.llm.stored import Scratch, selective, text_hash, without_rows
 from lakeshore.sources.tables import read_table
 
 ORDER = 4  # characters of 16 bits each in a LONG
@@ -235,7 +235,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataF
     everything when no document is trusted.
     """
     trusted = scratch.store("trusted", _trusted(docs, labels))
-    model = train(docs.select("doc_id", "text").join(trusted.filter("NOT kept_back"), "doc_id", "left_semi"), scratch)
+    # Texts of other documents are filtered out before the join shuffles any.
+    model = train(docs.select("doc_id", "text").join(selective(trusted.filter("NOT kept_back"), "doc_id"), "doc_id", "left_semi"), scratch)
     scores = scratch.store("scores", document_scores(docs, model))
     known = scratch.store("known", scores.filter("chars > 0").join(trusted, "doc_id").select(
         "lang", F.when(F.col("kept_back"), F.col("entropy")).alias("entropy"), "fresh"))
