@@ -1,18 +1,15 @@
 """Catalog reports built from the platform audit log: a searchable table
-inventory, lineage inferred from table activity, effective read access from
-grant events, and per-recipient share extracts.
+inventory, effective read access from grant events, and per-recipient share
+extracts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.times import utc_date
-from lakeshore.operators.sequence import ensure_checkpoint_dir, last_before_in_order
 from lakeshore.session import workspace
 from lakeshore.sources.tables import read_table
 
@@ -62,69 +59,6 @@ def catalog_search(spark: SparkSession, tables_dir: str, catalog: str | None = N
     return inv
 
 
-def inferred_lineage(events: DataFrame) -> DataFrame:
-    """Edges ``source -> target``: a table created by a user who, earlier in the
-    same calendar week, last read another table.
-
-    An as-of match: each create takes the latest read before it, found by a
-    range-partitioned scan per (user, week), so even the busiest account is
-    spread over many tasks.  Events without a user are not attributed.
-    """
-    week = F.floor(F.unix_date(utc_date("event_time")) / 7).cast("string")
-    scoped = events.filter(F.col("action_name").isin(*READ_ACTIONS, "createTable")
-                           & F.col("email").isNotNull()).select(
-        F.concat_ws("|", "email", week).alias("_who"),
-        F.struct("event_time", "event_id").alias("_at"),
-        "action_name", "full_name",
-        F.when(F.col("action_name").isin(*READ_ACTIONS), F.col("full_name")).alias("_read"),
-    )
-    matched = last_before_in_order(scoped, "_who", "_at", "_read", "source").filter(
-        (F.col("action_name") == "createTable") & F.col("source").isNotNull()
-        & (F.col("source") != F.col("full_name")))
-    return matched.groupBy(F.col("source"), F.col("full_name").alias("target")).agg(
-        F.count(F.lit(1)).alias("observations"))
-
-
-def impacted(spark: SparkSession, edges: DataFrame, start: str, max_depth: int | None = None) -> DataFrame:
-    """Everything derived from ``start`` directly or transitively, with the
-    shortest depth.
-
-    A breadth-first search: each step joins only the newly reached nodes to
-    the edges and keeps targets not seen before, so every node is expanded
-    once (paths are never enumerated) and cycles end the search.  Each step
-    is one join; the loop stops when nothing new is reached, or at
-    ``max_depth`` if one is given.
-    """
-    ensure_checkpoint_dir(spark)
-    links = edges.select("source", "target").distinct()
-    frontier = spark.createDataFrame([(start,)], "node string")
-    reached = spark.createDataFrame([], "derived string, depth int")
-    seen = frontier.select(F.col("node").alias("derived"))
-    for depth in count(1):
-        if max_depth is not None and depth > max_depth:
-            break
-        step = (frontier.join(links, frontier["node"] == links["source"])
-                .select(F.col("target").alias("derived")).distinct()
-                .join(seen, "derived", "left_anti"))
-        # A reliable checkpoint per step keeps the plan from growing with depth.
-        step = step.checkpoint()
-        if step.isEmpty():
-            break
-        reached = reached.unionByName(step.withColumn("depth", F.lit(depth)))
-        seen = seen.unionByName(step)
-        frontier = step.select(F.col("derived").alias("node"))
-    return reached
-
-
-def lineage_impact(spark: SparkSession, tables_dir: str, start: str = "main_prod.sales.customers",
-                   max_depth: int | None = None) -> DataFrame:
-    """Tables derived from ``start`` in lineage inferred from the audit log."""
-    edges = inferred_lineage(table_events(spark, tables_dir))
-    path = f"{workspace(spark, 'lineage')}/edges"
-    edges.write.mode("overwrite").parquet(path)
-    return impacted(spark, spark.read.parquet(path), start, max_depth)
-
-
 def grant_changes(events: DataFrame) -> DataFrame:
     """One row per privilege added or removed by a permission change event."""
     change_type = "array<struct<principal: string, add: array<string>, remove: array<string>>>"

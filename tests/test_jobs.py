@@ -261,28 +261,6 @@ def test_sized_write_caps_rows_and_compacts(spark, tables):
     assert multiset(out) == multiset(orders)
 
 
-def test_inferred_lineage_equals_a_window_lookup(spark, tables):
-    from pyspark.sql import Window
-
-    from lakeshore.functions.times import utc_date
-    from lakeshore.plans import catalog
-
-    events = catalog.table_events(spark, tables)
-    got = multiset(catalog.inferred_lineage(events))
-    reads = catalog.READ_ACTIONS
-    scoped = events.filter(F.col("action_name").isin(*reads, "createTable") & F.col("email").isNotNull())
-    week = F.floor(F.unix_date(utc_date("event_time")) / 7)
-    w = (Window.partitionBy("email", week).orderBy("event_time", "event_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    last = F.last(F.when(F.col("action_name").isin(*reads), F.col("full_name")), ignorenulls=True).over(w)
-    edges = scoped.withColumn("source", last).filter(
-        (F.col("action_name") == "createTable") & F.col("source").isNotNull()
-        & (F.col("source") != F.col("full_name")))
-    want = multiset(edges.groupBy("source", F.col("full_name").alias("target")).agg(
-        F.count(F.lit(1)).alias("observations")))
-    assert got == want and len(got) > 0
-
-
 def test_only_listed_states_are_returned_and_replaced(spark, tmp_path):
     from lakeshore.plans import retail
 

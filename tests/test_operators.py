@@ -219,22 +219,6 @@ def test_truncated_payload_gives_no_fields(spark):
     assert flat[1]["event_timestamp"] == "5" and flat[2]["items"] is None
 
 
-def test_lineage_search_matches_brute_force_closure(spark):
-    from lakeshore.plans.catalog import impacted
-
-    # Made-up edges with a cycle (c -> a) and a branch.
-    pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("b", "d"), ("d", "e"), ("x", "y")]
-    edges = spark.createDataFrame(pairs, "source string, target string")
-    got = {r["derived"]: r["depth"] for r in impacted(spark, edges, "a", max_depth=10).collect()}
-    depth, frontier, want = 0, {"a"}, {}
-    while frontier:
-        depth += 1
-        frontier = {t for s, t in pairs if s in frontier} - set(want) - {"a"}
-        want.update({n: depth for n in frontier})
-    assert got == want
-    assert {r["derived"] for r in impacted(spark, edges, "a", max_depth=1).collect()} == {"b"}
-
-
 def _signups(spark, rows, extra=""):
     # Made-up sign-up rows for the merge cases.
     ddl = "id int, first_name string, email string, sign_up_date date, status string" + extra
@@ -331,14 +315,6 @@ def test_running_max_before_matches_window_with_a_hot_key(spark):
     assert got == want
 
 
-def test_lineage_is_followed_to_its_end(spark):
-    from lakeshore.plans.catalog import impacted
-
-    edges = spark.createDataFrame([(f"t{i}", f"t{i + 1}") for i in range(8)] + [("t8", "t3")], "source string, target string")
-    got = {r["derived"]: r["depth"] for r in impacted(spark, edges, "t0").collect()}
-    assert got == {f"t{i}": i for i in range(1, 9)}
-
-
 def test_inserted_rows_must_fit_the_target(spark):
     from lakeshore.operators.mutations import SchemaMismatch, insert_rows
 
