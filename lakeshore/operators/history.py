@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.session import path_exists
+
 CHANGE_TYPES = ("insert", "update_preimage", "update_postimage", "delete")
 
 
@@ -39,10 +41,43 @@ def write_changes(changes: DataFrame, path: str, mode: str = "append") -> None:
     changes.hint("rebalance", "_commit_version").write.mode(mode).partitionBy("_commit_version").parquet(path)
 
 
+def beside(path: str, name: str) -> str:
+    """The table ``name`` that is stored next to the change table at ``path``."""
+    return f"{path.rstrip('/').rsplit('/', 1)[0]}/{name}"
+
+
 def load_changes(spark, path: str) -> DataFrame:
-    """The change table at ``path`` with the version as BIGINT."""
-    df = spark.read.parquet(path)
-    return df.withColumn("_commit_version", F.col("_commit_version").cast("long"))
+    """The change table at ``path`` with the version as BIGINT.
+
+    A clone's rows are those of its source up to the cloned version, read from
+    where they are stored, and its own.
+    """
+    if not path_exists(spark, beside(path, "source")):
+        df = spark.read.parquet(path)
+        return df.withColumn("_commit_version", F.col("_commit_version").cast("long"))
+    source = spark.read.parquet(beside(path, "source")).first()
+    shared = load_changes(spark, source["path"])
+    own = spark.read.schema(shared.schema).parquet(path)
+    return shared.filter(F.col("_commit_version") <= source["version"]).unionByName(own)
+
+
+def shallow_clone(spark, source: str, target: str, version: int) -> None:
+    """Makes a change table at ``target`` that shows the one at ``source`` as of ``version``.
+
+    Only the location and the list of versions are written, no rows.  What either
+    table gains later doesn't show in the other.
+    """
+    shared = load_changes(spark, source)
+    versions = spark.read.parquet(beside(source, "versions")).filter(F.col("_commit_version") <= version)
+    versions.write.parquet(beside(target, "versions"))
+    shared.limit(0).write.partitionBy("_commit_version").parquet(target)
+    spark.createDataFrame([(source, version)], "path string, version long").coalesce(1).write.parquet(beside(target, "source"))
+
+
+def delete_rows(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], version: int, condition: Column) -> DataFrame:
+    """Change rows of version ``version + 1``, which deletes the rows of ``version`` that meet ``condition``."""
+    gone = snapshot_as_of(changes, keys, columns, version, check=False).filter(condition)
+    return gone.withColumns({"_change_type": F.lit("delete"), "_commit_version": F.lit(version + 1).cast("long")})
 
 
 def read_changes(spark, path: str, start: int | None = None, end: int | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ the current state (SCD type 1) over the first k files, version 0 is empty.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +26,8 @@ from lakeshore.functions.util import fail_if
 from lakeshore.operators import history
 from lakeshore.operators.mutations import Clause, merge, src, upsert
 from lakeshore.operators.quality import Rule, enforce, quality_report
-from lakeshore.operators.sequence import ordered_scan
-from lakeshore.session import workspace
-from lakeshore.sources.tables import read_table, write_table
+from lakeshore.session import path_exists, shared_root, workspace
+from lakeshore.sources.tables import read_table, table_path, write_table
 
 FEED_TABLE = "staff_feed"
 KEY = ["EmployeeID"]
@@ -262,32 +263,47 @@ def employee_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFA
 # ---------------------------------------------------------------- versions
 
 
-def file_versions(changes: DataFrame) -> DataFrame:
-    """One row per change file: its version (files sorted by name, from 1) and
-    the commit time, midnight of the latest process date in it or any earlier file."""
-    per_file = changes.groupBy("source_file").agg(
-        F.max(F.unix_date("ProcessDate")).cast("long").alias("_last_day"))
-    scanned = ordered_scan(per_file, ["source_file"], index="_commit_version",
-                           running_max={"_commit_day": "_last_day"})
-    return scanned.select(
-        "source_file", "_commit_version",
-        F.timestamp_seconds(F.col("_commit_day") * 86400).alias("_commit_timestamp"),
-    )
+def file_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per change file: its rows, its last process date as a day number, and when its data was stored."""
+    raw = read_table(spark, tables_dir, FEED_TABLE)
+    return raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.unix_date(parse_date("ProcessDate"))).cast("long").alias("last_day"),
+        F.max("_metadata.file_modification_time").alias("stored_at"))
+
+
+def next_versions(files: DataFrame, last_version: int = 0, last_day: int | None = None) -> DataFrame:
+    """Versions of new change files, in order of their names after ``last_version``.
+
+    The commit time is midnight of the latest process date in the file or any
+    before it.  There is one row per file, so one window numbers them all.
+    """
+    order = Window.orderBy("source_file")
+    day = F.greatest(F.max("last_day").over(order), F.lit(last_day).cast("long"))
+    return files.select(
+        "*", (F.row_number().over(order) + last_version).cast("long").alias("_commit_version"), day.alias("commit_day")).withColumn(
+            "_commit_timestamp", F.timestamp_seconds(F.col("commit_day") * 86400))
+
 
+def latest_per_version(changes: DataFrame, versions: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """``EmployeeID, _v, r``: each employee's latest change ``r`` in every version of ``versions``.
 
-def version_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    """Change rows of every version, from the change records and file versions.
+    ``state`` adds the latest changes before them.  A change that repeats counts in
+    its first version only; two different ones of one date raise.
+    """
+    tagged = changes.join(versions.select("source_file", "_commit_version"), "source_file")
+    per_version = distinct_changes(tagged, F.col("_commit_version")).groupBy("EmployeeID", "_v").agg(
+        F.max_by(F.struct(*COLUMNS, "Operation"), "ProcessDate").alias("r"))
+    return per_version if state is None else per_version.unionByName(state)
+
+
+def version_changes(per_version: DataFrame, versions: DataFrame) -> DataFrame:
+    """Change rows of ``versions``, from ``latest_per_version``.
 
     A version changes an employee only when it brings a change dated after all
     that employee's changes in earlier versions; the previous such change is
     the old state.  Computed with windows per employee, not a loop over
-    versions.  The windows run after the per-(employee, version) aggregate, so
-    even the busiest employee contributes at most one row per change file.
+    versions.  Even the busiest employee has at most one row per change file.
     """
-    tagged = changes.join(versions.select("source_file", "_commit_version"), "source_file")
-    distinct = distinct_changes(tagged, F.col("_commit_version"))
-    per_version = distinct.groupBy("EmployeeID", "_v").agg(
-        F.max_by(F.struct(*COLUMNS, "Operation"), "ProcessDate").alias("r"))
     w = Window.partitionBy("EmployeeID").orderBy("_v")
     before = F.max("r.ProcessDate").over(w.rowsBetween(Window.unboundedPreceding, -1))
     effective = per_version.withColumn("_prev_max", before).filter(
@@ -319,7 +335,7 @@ def last_version(spark: SparkSession, changes_path: str) -> int:
     Versions that changed nothing have no change rows, so the change table
     alone cannot tell.
     """
-    versions = spark.read.parquet(changes_path.rsplit("/", 1)[0] + "/versions")
+    versions = spark.read.parquet(history.beside(changes_path, "versions"))
     return int(versions.agg(F.max("_commit_version")).first()[0] or 0)
 
 
@@ -328,13 +344,74 @@ def version_bounds(spark: SparkSession, changes_path: str) -> tuple[int, int]:
     return 0, last_version(spark, changes_path)
 
 
-def build_change_table(spark: SparkSession, tables_dir: str) -> str:
-    """Write the employee change table, one folder per version; returns its path."""
-    ws = workspace(spark, "employee_history")
-    changes = feed(spark, tables_dir)
-    versions = write_table(file_versions(changes), f"{ws}/versions")
-    history.write_changes(version_changes(changes, versions), f"{ws}/changes", mode="overwrite")
-    return f"{ws}/changes"
+def build_change_table(spark: SparkSession, tables_dir: str, store: str | None = None) -> str:
+    """Brings the stored change table of the feed up to date; returns its path.
+
+    Beside the change rows, one folder per version, lie the list of versions and the
+    latest change of every employee.  New files are compared with the latter alone, and
+    their versions are appended; without new files nothing is written.  If a file arrives
+    whose name sorts before one already loaded, or a loaded file has changed, a new
+    table keeps the versions before it and works out those from there on.  The list of
+    versions is written last, so an interrupted load is made again the same way.
+
+    The table is kept in ``store``, by default a folder below the shared one that
+    belongs to the feed's location.
+    """
+    place = hashlib.md5(table_path(tables_dir, FEED_TABLE).encode()).hexdigest()
+    store = store or f"{shared_root(spark)}/lakeshore/employee_history/{place}"
+    files = file_facts(spark, tables_dir)
+    current = spark.read.parquet(f"{store}/tables").agg(F.max_by("path", "number"), F.max("number")).first() if path_exists(
+        spark, f"{store}/tables") else (None, 0)
+    if current[0] is None:
+        return _new_change_table(spark, tables_dir, files, store, 1)
+    path = current[0]
+    versions = spark.read.parquet(history.beside(path, "versions"))
+    both = files.join(versions.select("source_file", F.struct("rows", "stored_at").alias("known"), "_commit_version"), "source_file", "full_outer")
+    is_new = F.col("_commit_version").isNull()
+    first_new = F.min(F.when(is_new, F.col("source_file")))
+    changed = ~is_new & ~F.struct("rows", "stored_at").eqNullSafe(F.col("known"))
+    seen = both.agg(first_new.alias("first_new"), F.min(F.when(changed, F.col("_commit_version"))).alias("changed")).first()
+    late = versions.filter(F.col("source_file") > F.lit(seen["first_new"])).agg(F.min("_commit_version")).first()[0] if seen["first_new"] else None
+    stale = min((v for v in (seen["changed"], late) if v is not None), default=None)
+    last = last_version(spark, path)
+    unfinished = history.load_changes(spark, path).filter(F.col("_commit_version") > last)
+    if stale is None and seen["first_new"] is None:
+        return path
+    if stale is not None or not unfinished.isEmpty():
+        return _new_change_table(spark, tables_dir, files, store, current[1] + 1, path, last if stale is None else stale - 1)
+    state = spark.read.parquet(history.beside(path, f"state/version={last}"))
+    _add_versions(spark, tables_dir, files.join(versions, "source_file", "left_anti"), path, versions, state)
+    return path
+
+
+def _new_change_table(spark: SparkSession, tables_dir: str, files: DataFrame, store: str, number: int,
+                      earlier: str | None = None, keep: int = 0) -> str:
+    """A table that starts with the versions up to ``keep`` of an earlier one."""
+    path = f"{store}/{uuid.uuid4().hex}/changes"
+    kept = state = None
+    if earlier and keep:
+        history.write_changes(history.read_changes(spark, earlier, end=keep), path)
+        kept = write_table(spark.read.parquet(history.beside(earlier, "versions")).filter(F.col("_commit_version") <= keep),
+                           history.beside(path, "versions"))
+        state = _latest(latest_per_version(feed(spark, tables_dir), kept)).withColumn("_v", F.lit(keep).cast("long"))
+        files = files.join(kept, "source_file", "left_anti")
+    _add_versions(spark, tables_dir, files, path, kept, state)
+    spark.createDataFrame([(number, path)], "number int, path string").coalesce(1).write.mode("append").parquet(f"{store}/tables")
+    return path
+
+
+def _latest(per_version: DataFrame) -> DataFrame:
+    return per_version.groupBy("EmployeeID").agg(F.max_by("r", F.struct("r.ProcessDate", -F.col("_v"))).alias("r"), F.max("_v").alias("_v"))
+
+
+def _add_versions(spark: SparkSession, tables_dir: str, files: DataFrame, path: str, versions: DataFrame | None, state: DataFrame | None) -> None:
+    last, day = versions.agg(F.max("_commit_version"), F.max("commit_day")).first() if versions is not None else (0, None)
+    added = write_table(next_versions(files, last or 0, day), f"{workspace(spark, 'employee_history')}/versions")
+    latest = write_table(latest_per_version(feed(spark, tables_dir), added, state), f"{workspace(spark, 'employee_history')}/latest")
+    history.write_changes(version_changes(latest, added), path)
+    reached = int(added.agg(F.max("_commit_version")).first()[0] or 0)
+    _latest(latest).write.mode("overwrite").parquet(history.beside(path, f"state/version={reached}"))
+    added.write.mode("append").parquet(history.beside(path, "versions"))
 
 
 def employee_table_changes(spark: SparkSession, tables_dir: str, start: int = 1) -> DataFrame:
@@ -363,7 +440,7 @@ def employee_snapshot_as_of_timestamp(spark: SparkSession, tables_dir: str,
     """The employee table as of the latest version committed at or before ``as_of``."""
     path = build_change_table(spark, tables_dir)
     changes = history.load_changes(spark, path)
-    versions = spark.read.parquet(path.rsplit("/", 1)[0] + "/versions")
+    versions = spark.read.parquet(history.beside(path, "versions"))
     version = history.version_at(versions, utc_timestamp_lit(as_of))
     return history.snapshot_as_of(changes, KEY, COLUMNS, version, check=False)
 
@@ -371,10 +448,13 @@ def employee_snapshot_as_of_timestamp(spark: SparkSession, tables_dir: str,
 def employee_restore_version(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
     """Commit a new version equal to ``version``; returns that version's change rows.
 
-    The new rows are appended to the change table, so every earlier version
-    stays queryable.
+    The version is added to a clone, in which every earlier version stays
+    queryable, so the table goes on following the feed.
     """
-    return restore_version(spark, build_change_table(spark, tables_dir), version)
+    clone = f"{workspace(spark, 'employee_restore')}/changes"
+    path = build_change_table(spark, tables_dir)
+    history.shallow_clone(spark, path, clone, last_version(spark, path))
+    return restore_version(spark, clone, version)
 
 
 def restore_version(spark: SparkSession, path: str, version: int) -> DataFrame:
@@ -386,13 +466,31 @@ def restore_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     restored = write_table(restored, f"{workspace(spark, 'employee_restore')}/changes")
     stamped = restored.withColumn("_commit_timestamp", F.current_timestamp())
     history.write_changes(stamped.select(*CHANGE_COLUMNS), path, mode="append")
+    listed = spark.read.parquet(history.beside(path, "versions"))
     added = spark.range(1).select(F.lit(None).cast("string").alias("source_file"),
                                   F.lit(bounds[1] + 1).cast("long").alias("_commit_version"),
                                   F.current_timestamp().alias("_commit_timestamp"))
-    added.write.mode("append").parquet(path.rsplit("/", 1)[0] + "/versions")
+    added = added.select(*[F.col(c) if c in added.columns else F.lit(None).cast(t).alias(c) for c, t in listed.dtypes])
+    added.write.mode("append").parquet(history.beside(path, "versions"))
     return restored.select(*COLUMNS, "_change_type", "_commit_version")
 
 
+def employee_shallow_clone(spark: SparkSession, tables_dir: str, n: int = 2, department: str = "Legal") -> DataFrame:
+    """A clone of the employee table at version ``n`` from which one department is deleted.
+
+    The clone reads the source's stored rows; only its own deletions are written,
+    beside it, so the source and all its versions stay as they are.
+    """
+    path = build_change_table(spark, tables_dir)
+    if not 0 <= n <= last_version(spark, path):
+        raise history.VersionNotAvailable(f"version {n} does not exist")
+    clone = f"{workspace(spark, 'employee_clone')}/changes"
+    history.shallow_clone(spark, path, clone, n)
+    gone = history.delete_rows(history.load_changes(spark, clone), KEY, COLUMNS, n, F.col("Department") == department)
+    history.write_changes(gone.withColumn("_commit_timestamp", F.current_timestamp()).select(*CHANGE_COLUMNS), clone)
+    return history.snapshot_as_of(history.load_changes(spark, clone), KEY, COLUMNS, n + 1, check=False)
+
+
 def employee_history_retention(spark: SparkSession, tables_dir: str, horizon: int = 2) -> DataFrame:
     """History from ``horizon`` on, written to a new path; older versions are gone."""
     path = build_change_table(spark, tables_dir)

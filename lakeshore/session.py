@@ -51,3 +51,9 @@ def workspace(spark: SparkSession, job: str) -> str:
     clean-up of earlier runs is needed.
     """
     return f"{shared_root(spark)}/lakeshore/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

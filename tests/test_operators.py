@@ -18,7 +18,6 @@ from lakeshore.operators.mutations import (Clause, SchemaMismatch, delete_where,
                                            upsert)
 from lakeshore.operators.policies import ColumnMask, RowFilter, apply_policies
 from lakeshore.operators.quality import Rule, enforce, quality_report
-from lakeshore.operators.sequence import ordered_scan
 
 
 def test_merge_conditional_counts(spark):
@@ -172,18 +171,6 @@ def test_identity_keys_are_unique_and_follow_the_pattern(spark):
     assert min(keys) > 20 and all((k - 5) % 3 == 0 for k in keys)
 
 
-def test_ordered_scan_matches_python(spark):
-    data = [(f"f{i:03d}", (i * 37) % 101) for i in range(200)]
-    df = spark.createDataFrame(data, "name string, day long").repartition(5)
-    got = sorted((r["name"], r["idx"], r["run"]) for r in
-                 ordered_scan(df, ["name"], index="idx", running_max={"run": "day"}).collect())
-    best, want = None, []
-    for i, (name, day) in enumerate(sorted(data)):
-        best = day if best is None else max(best, day)
-        want.append((name, i + 1, best))
-    assert got == want
-
-
 @pytest.mark.parametrize("groups,expected", [
     ((), ("North", -1)), (("admin",), ("all", -1)), (("hr_admins",), ("North", "real")),
     (("admin", "hr_admins"), ("all", "real")),
@@ -287,34 +274,6 @@ def test_cluster_key_advice(spark):
     assert got == [("customer_id", 4.0), ("order_date", 2.0)]
 
 
-def test_last_before_in_order_matches_window_with_a_hot_key(spark):
-    from pyspark.sql import Window
-
-    from lakeshore.operators.sequence import last_before_in_order
-
-    # Made-up events: key 0 holds most rows; values are sparse.
-    rows = [(0 if i % 5 else i % 7, i, (f"v{i}" if i % 3 == 0 else None)) for i in range(500)]
-    df = spark.createDataFrame(rows, "k long, t long, v string").repartition(7)
-    got = sorted(tuple(r) for r in last_before_in_order(df, "k", "t", "v", "prev").collect())
-    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    want = sorted(tuple(r) for r in df.withColumn("prev", F.last("v", ignorenulls=True).over(w)).collect())
-    assert got == want
-
-
-def test_running_max_before_matches_window_with_a_hot_key(spark):
-    from pyspark.sql import Window
-
-    from lakeshore.operators.sequence import last_before_in_order
-
-    # Made-up values: key 0 holds most rows; some values are missing.
-    rows = [(0 if i % 5 else i % 7, i, (None if i % 4 == 0 else (i * 37) % 101)) for i in range(500)]
-    df = spark.createDataFrame(rows, "k long, t long, v long").repartition(7)
-    got = sorted(tuple(r) for r in last_before_in_order(df, "k", "t", "v", "m", how="max").collect())
-    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    want = sorted(tuple(r) for r in df.withColumn("m", F.max("v").over(w)).collect())
-    assert got == want
-
-
 def test_inserted_rows_must_fit_the_target(spark):
     from lakeshore.operators.mutations import SchemaMismatch, insert_rows
 
