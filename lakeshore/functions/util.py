@@ -15,6 +15,14 @@ def violated(predicate: Column) -> Column:
     return ~F.coalesce(predicate, F.lit(False))
 
 
+def source_path() -> Column:
+    """Path of the file a row was read from, spelled as in a listing.
+
+    The reader's metadata escapes spaces and other characters.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def fail_if(condition: Column, message: str) -> Column:
     """A predicate that raises ``message`` for any row where ``condition`` holds.
 

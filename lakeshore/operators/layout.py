@@ -10,11 +10,15 @@ statistics tables reach the driver.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.util import source_path
+from lakeshore.session import literal_path, matching_paths, path_exists
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -89,6 +93,34 @@ def cluster(df: DataFrame, target: str, keys: Sequence[str] | None,
     return spark.read.parquet(target)
 
 
+def add_load(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a table that ``cluster_new_loads`` keeps in order."""
+    df.write.parquet(f"{table}/loads/{len(matching_paths(df.sparkSession, f'{literal_path(table)}/loads/*')):08d}-{uuid.uuid4().hex}")
+
+
+def _complete(spark: SparkSession, folder: str) -> dict[str, str]:
+    return {p.split("/")[-2]: p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{literal_path(folder)}/*/_SUCCESS")}
+
+
+def cluster_new_loads(spark: SparkSession, table: str, keys: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Cluster the loads that came since the last call; returns how many there were.
+
+    Each is rewritten to a folder of its own, which takes the load's place once it is
+    complete.  Files clustered earlier are neither read nor changed.
+    """
+    done = _complete(spark, f"{table}/clustered")
+    new = {name: path for name, path in _complete(spark, f"{table}/loads").items() if name not in done}
+    for name, path in new.items():
+        cluster(spark.read.parquet(literal_path(path)), f"{table}/clustered/{name}", keys, files_for(spark, path, target_bytes))
+    return len(new)
+
+
+def read_loads(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the table, from the clustered files where there are some."""
+    folders = _complete(spark, f"{table}/loads") | _complete(spark, f"{table}/clustered")
+    return spark.read.parquet(*[literal_path(p) for p in folders.values()])
+
+
 def range_boundaries(df: DataFrame, columns: Sequence[str], buckets: int,
                      sample_rows: int = 100_000) -> dict[str, list]:
     """Per column, up to ``buckets - 1`` boundary values from one bounded sample.
@@ -162,10 +194,10 @@ def zorder(df: DataFrame, target: str, columns: Sequence[str], num_files: int |
     return spark.read.parquet(target)
 
 
-def file_statistics(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Per data file: path, min, max and null count of ``column``."""
-    df = spark.read.parquet(path)
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+def file_statistics(spark: SparkSession, path: str, column: str, files: list[str] | None = None) -> DataFrame:
+    """Per data file at ``path`` (or of ``files``): its path, and min, max and null count of ``column``."""
+    df = spark.read.parquet(*[literal_path(p) for p in files or [path]])
+    return df.groupBy(source_path().alias("file_path")).agg(
         F.min(column).alias("min_value"),
         F.max(column).alias("max_value"),
         F.count_if(F.col(column).isNull()).alias("null_count"),
@@ -173,6 +205,28 @@ def file_statistics(spark: SparkSession, path: str, column: str) -> DataFrame:
     )
 
 
+def kept_statistics(spark: SparkSession, path: str, column: str, stats_path: str) -> DataFrame:
+    """``file_statistics`` of the files now at ``path``, stored at ``stats_path``.
+
+    Only files that are new or have changed since the last call are read.  Where
+    there are none, nothing is read or written but the list of files.
+    """
+    listing = list_files(spark, literal_path(path)).select(_plain("path").alias("file_path"), F.col("modificationTime").alias("stored_at"), "length")
+    name = ["file_path", "stored_at", "length"]
+    known = spark.read.parquet(stats_path) if path_exists(spark, stats_path) else None
+    new = listing if known is None else listing.join(known, name, "left_anti")
+    files = [r["file_path"] for r in new.collect()]
+    if files:
+        found = file_statistics(spark, path, column, files).withColumn("file_path", _plain("file_path"))
+        # A file without rows has no statistics but counts as read.
+        new.join(found, "file_path", "left").write.mode("append").parquet(stats_path)
+    return listing.join(spark.read.parquet(stats_path), name)
+
+
+def _plain(path: str) -> Column:
+    return F.regexp_replace(path, "^file:/*", "/")
+
+
 def read_range_skipping(spark: SparkSession, path: str, stats: DataFrame, column: str,
                         lo, hi) -> DataFrame:
     """Rows with ``lo <= column < hi``, reading only files whose range can match.
@@ -181,8 +235,8 @@ def read_range_skipping(spark: SparkSession, path: str, stats: DataFrame, column
     reaches the driver); the exact predicate is then applied to those files.
     """
     candidates = stats.filter((F.col("max_value") >= lo) & (F.col("min_value") < hi))
-    files = [r[0] for r in candidates.select("file_path").collect()]
-    schema = spark.read.parquet(path).schema
+    files = [literal_path(r[0]) for r in candidates.select("file_path").collect()]
+    schema = spark.read.parquet(literal_path(path)).schema
     if not files:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*files)
@@ -193,22 +247,25 @@ def read_range_skipping(spark: SparkSession, path: str, stats: DataFrame, column
 USAGE_WEIGHTS = {"filter": 1.0, "join": 2.0, "merge": 3.0}
 
 
-def advise_cluster_keys(query_log: DataFrame, table: str, max_keys: int = 3,
-                        weights: dict[str, float] | None = None) -> DataFrame:
-    """Rank a table's columns as clustering keys from how past queries used them.
+def cluster_key_scores(query_log: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """How well each column of each table would do as a clustering key, from how past queries used it.
+
+    ``query_log`` has one row per ``query_id, table_name, column_name, usage``.  A query
+    counts once per column, by its weightiest usage, however often it repeats it; names
+    are compared in lower case.  Uses without a column, such as expressions, and usages
+    without a weight count for nothing.
+    """
+    weight = F.try_element_at(F.create_map(*[F.lit(x) for kv in (weights or USAGE_WEIGHTS).items() for x in kv]), F.col("usage"))
+    per_query = query_log.filter("column_name IS NOT NULL").groupBy(
+        F.lower("table_name").alias("table_name"), F.lower("column_name").alias("column_name"), "query_id").agg(F.max(weight).alias("weight"))
+    return per_query.filter("weight > 0").groupBy("table_name", "column_name").agg(
+        F.sum("weight").alias("score"), F.count(F.lit(1)).alias("queries"))
+
+
+def advise_cluster_keys(query_log: DataFrame, max_keys: int = 3, weights: dict[str, float] | None = None) -> DataFrame:
+    """The best ``max_keys`` clustering keys of every table with their ``rank`` from 1.
 
-    ``query_log`` has one row per (query, table_name, column_name, usage), with
-    usage 'filter', 'join' or 'merge'.  Each column scores the weighted count of
-    its uses; the top ``max_keys`` are returned with their rank (fewer than
-    four keys keep clustering effective).
+    Few keys keep clustering effective.  Equal scores go by name.
     """
-    weights = weights or USAGE_WEIGHTS
-    weight = None
-    for usage, w in weights.items():
-        cond = F.col("usage") == usage
-        weight = F.when(cond, F.lit(w)) if weight is None else weight.when(cond, F.lit(w))
-    scored = (query_log.filter(F.col("table_name") == table)
-              .groupBy("column_name")
-              .agg(F.sum(weight.otherwise(F.lit(0.0))).alias("score"), F.count(F.lit(1)).alias("uses"))
-              .filter(F.col("score") > 0))
-    return scored.orderBy(F.col("score").desc(), F.col("column_name")).limit(max_keys)
+    order = Window.partitionBy("table_name").orderBy(F.desc("score"), "column_name")
+    return cluster_key_scores(query_log, weights).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= max_keys)

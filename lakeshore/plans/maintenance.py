@@ -8,13 +8,14 @@ the rows equal the input rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.functions.times import utc_timestamp_lit
 from lakeshore.operators import layout
-from lakeshore.session import workspace
+from lakeshore.session import shared_root, workspace
 from lakeshore.sources.tables import read_table, table_path
 
 DEFAULT_CLUSTER_KEYS = ("service_name", "event_time")
@@ -53,15 +54,19 @@ def compact_dataset(spark: SparkSession, source: str,
 
 
 def skipping_read(spark: SparkSession, source: str, lo: dt.datetime = dt.datetime(2026, 3, 10),
-                  hi: dt.datetime = dt.datetime(2026, 3, 11)) -> DataFrame:
+                  hi: dt.datetime = dt.datetime(2026, 3, 11), stats_path: str | None = None) -> DataFrame:
     """Audit events with ``lo <= event_time < hi`` read through per-file statistics.
 
-    The statistics table is written next to the data once and used to choose
-    the files to open.
+    The statistics are kept at ``stats_path``, by default a folder below the shared one
+    that belongs to ``source``; later reads only add those of new files.
     """
-    stats_path = f"{workspace(spark, 'file_stats')}/stats"
-    layout.file_statistics(spark, source, "event_time").write.mode("overwrite").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
+    stats_path = stats_path or f"{shared_root(spark)}/lakeshore/file_stats/{hashlib.md5(source.encode()).hexdigest()}"
+    stats = layout.kept_statistics(spark, source, "event_time", stats_path)
     rows = layout.read_range_skipping(spark, source, stats, "event_time",
                                       utc_timestamp_lit(lo), utc_timestamp_lit(hi))
     return rows.select("event_id", "event_time", "service_name", "action_name")
+
+
+def cluster_key_advisor(spark: SparkSession, tables_dir: str, max_keys: int = 3) -> DataFrame:
+    """For every table in the query log, the columns to cluster it by, best first."""
+    return layout.advise_cluster_keys(read_table(spark, tables_dir, "query_log"), max_keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on whatever file system it names."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match ``pattern``, in order of their names; none if there are none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def literal_path(path: str) -> str:
+    """``path`` for a reader that would take some of its characters as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)

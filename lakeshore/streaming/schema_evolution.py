@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lakeshore.functions.util import source_path
 from lakeshore.functions.json import rescue_json
 from lakeshore.streaming.files import relative_path
 from lakeshore.streaming.runner import run_available
@@ -46,7 +47,7 @@ def json_file_lines(spark: SparkSession, source: str, root: str | None, max_file
              .option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true").load(source))
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(
-        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        relative_path(source_path(), root).alias("file_path"),
         F.posexplode(F.split(body, "\n")).alias("line_no", "line"),
     ).withColumn("line_no", F.col("line_no").cast("int"))
 

@@ -266,12 +266,12 @@ def test_cluster_key_advice(spark):
 
     # Made-up query log rows.
     log = spark.createDataFrame([
-        ("q1", "orders", "customer_id", "filter"), ("q2", "orders", "customer_id", "merge"),
-        ("q3", "orders", "order_date", "filter"), ("q4", "orders", "order_date", "filter"),
-        ("q5", "orders", "status", "select"), ("q6", "users", "id", "merge"),
-    ], "query_id string, table_name string, column_name string, usage string")
-    got = [(r["column_name"], r["score"]) for r in advise_cluster_keys(log, "orders").collect()]
-    assert got == [("customer_id", 4.0), ("order_date", 2.0)]
+        (1, "orders", "customer_id", "filter"), (2, "ORDERS", "Customer_ID", "merge"), (2, "orders", "customer_id", "filter"),
+        (3, "orders", "order_date", "filter"), (3, "orders", "order_date", "filter"), (4, "orders", "order_date", "filter"),
+        (5, "orders", "status", "select"), (6, "orders", None, "merge"), (6, "users", "id", "merge"), (7, "orders", "amount", "join"),
+    ], "query_id long, table_name string, column_name string, usage string")
+    got = sorted((r.table_name, r["rank"], r.column_name, r.score, r.queries) for r in advise_cluster_keys(log, max_keys=2).collect())
+    assert got == [("orders", 1, "customer_id", 4.0, 2), ("orders", 2, "amount", 2.0, 1), ("users", 1, "id", 3.0, 1)]
 
 
 def test_inserted_rows_must_fit_the_target(spark):
