@@ -1,13 +1,8 @@
-"""Catalog reports built from the platform audit log: a searchable table
-inventory, effective read access from grant events, and per-recipient share
-extracts.
-"""
+"""Catalog reports: a searchable inventory of tables and columns, and per-recipient share extracts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.session import workspace
@@ -15,8 +10,6 @@ from lakeshore.sources.tables import read_table
 
 TABLE_ARG = "full_name_arg"
 READ_ACTIONS = ("getTable", "getTableCredential")
-# Privileges that ALL PRIVILEGES stands for.
-ALL_PRIVILEGES = ("SELECT", "MODIFY", "USE CATALOG", "USE SCHEMA")
 
 
 def table_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +20,7 @@ def table_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.filter(name.isNotNull()).select(
         "event_id", "event_time", F.col("user_identity.email").alias("email"), "action_name", "succeeded",
         F.try_element_at("request_params", F.lit("workspace_id")).alias("workspace_id"),
-        F.try_element_at("request_params", F.lit("changes")).alias("changes"),
+        F.try_element_at("request_params", F.lit("comment")).alias("comment"),
         name.alias("full_name"),
         F.try_element_at(parts, F.lit(1)).alias("catalog_name"),
         F.try_element_at(parts, F.lit(2)).alias("schema_name"),
@@ -36,97 +29,51 @@ def table_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_inventory(events: DataFrame) -> DataFrame:
-    """One row per table seen in the log, with activity counts."""
-    return events.groupBy("full_name", "catalog_name", "schema_name", "table_name").agg(
+    """One row per table seen in the log, with activity counts and its latest comment."""
+    return events.groupBy("full_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("action_name").isin(*READ_ACTIONS)).alias("reads"),
         F.count_if(F.col("action_name") == "createTable").alias("creates"),
         F.count_if(F.col("action_name") == "deleteTable").alias("drops"),
         F.max("event_time").alias("last_event_time"),
+        F.max_by("comment", F.when(F.col("comment").isNotNull(), F.col("event_time"))).alias("comment"),
     )
 
 
-def catalog_search(spark: SparkSession, tables_dir: str, catalog: str | None = None,
-                   schema: str | None = None, name_like: str | None = None) -> DataFrame:
-    """Tables of the inventory, all or those matching a catalog, a schema and a name pattern."""
-    inv = table_inventory(table_events(spark, tables_dir))
+def column_inventory(edges: DataFrame, queries: DataFrame) -> DataFrame:
+    """``full_name, column_name`` of every column that lineage or past queries name, and of
+    their tables with a NULL column.  Queries may spell names in upper case."""
+    ends = [edges.select(F.col(f"{side}_table").alias("full_name"), F.col(f"{side}_column").alias("column_name")) for side in ("source", "target")]
+    used = queries.select(F.lower("table_name").alias("full_name"), F.lower("column_name").alias("column_name"))
+    every = ends[0].union(ends[1]).union(used)
+    return every.union(every.select("full_name", F.lit(None).cast("string"))).distinct()
+
+
+def catalog_search(spark: SparkSession, tables_dir: str, catalog: str | None = None, schema: str | None = None,
+                   name_like: str | None = None, comment_like: str | None = None) -> DataFrame:
+    """Tables and columns of the inventory, all or those that match.
+
+    ``name_like`` is a pattern for the name of a table or column, or for a table's full
+    name; ``comment_like`` one for its comment.  Tables have no ``column_name``; columns no activity.
+    """
+    tables = table_inventory(table_events(spark, tables_dir)).withColumn("column_name", F.lit(None).cast("string"))
+    named = column_inventory(read_table(spark, tables_dir, "lineage_edges"), read_table(spark, tables_dir, "query_log"))
+    both = (F.coalesce(tables["full_name"], named["full_name"]), F.coalesce(tables["column_name"], named["column_name"]))
+    same = (tables["full_name"] == named["full_name"]) & tables["column_name"].eqNullSafe(named["column_name"])
+    parts = F.split(both[0], r"\.")
+    found = tables.join(named, same, "full_outer").select(
+        both[0].alias("full_name"), *[F.try_element_at(parts, F.lit(i)).alias(c) for i, c in enumerate(("catalog_name", "schema_name", "table_name"), 1)],
+        both[1].alias("column_name"), "comment", "events", "reads", "creates", "drops", "last_event_time")
     if catalog:
-        inv = inv.filter(F.col("catalog_name") == catalog)
+        found = found.filter(F.col("catalog_name") == catalog)
     if schema:
-        inv = inv.filter(F.col("schema_name") == schema)
+        found = found.filter(F.col("schema_name") == schema)
     if name_like:
-        inv = inv.filter(F.col("table_name").like(name_like) | F.col("full_name").like(name_like))
-    return inv
-
-
-def grant_changes(events: DataFrame) -> DataFrame:
-    """One row per privilege added or removed by a permission change event."""
-    change_type = "array<struct<principal: string, add: array<string>, remove: array<string>>>"
-    perms = events.filter(F.col("action_name") == "updatePermissions").select(
-        "event_time", "event_id", "full_name", F.explode(F.from_json("changes", change_type)).alias("c"))
-    added = perms.select("event_time", "event_id", "full_name", F.col("c.principal").alias("principal"),
-                         F.explode_outer("c.add").alias("privilege"), F.lit(True).alias("granted"))
-    removed = perms.select("event_time", "event_id", "full_name", F.col("c.principal").alias("principal"),
-                           F.explode_outer("c.remove").alias("privilege"), F.lit(False).alias("granted"))
-    both = added.unionByName(removed).filter(F.col("privilege").isNotNull())
-    expanded = F.when(F.upper("privilege") == "ALL PRIVILEGES",
-                      F.array(*[F.lit(p) for p in ALL_PRIVILEGES])).otherwise(F.array(F.upper("privilege")))
-    return both.select("event_time", "event_id", "full_name", "principal",
-                       F.explode(expanded).alias("privilege"), "granted")
-
-
-def current_grants(changes: DataFrame) -> DataFrame:
-    """The latest change per (principal, object, privilege) decides."""
-    latest = changes.groupBy("principal", "full_name", "privilege").agg(
-        F.max_by("granted", F.struct("event_time", "event_id")).alias("granted"))
-    return latest.filter("granted").drop("granted")
-
-
-def effective_privileges(spark: SparkSession, tables_dir: str,
-                         members: dict[str, Sequence[str]] | None = None,
-                         usage_granted_to_all: bool = True) -> DataFrame:
-    """Who can read which table.
-
-    Reading needs SELECT on the table, its schema or its catalog (grants
-    inherit downward) plus USE SCHEMA and USE CATALOG on the ancestors.
-    ``members`` maps a group to its members, who inherit its grants;
-    ``usage_granted_to_all`` models the common set-up where every user may
-    use every catalog and schema.
-    """
-    events = table_events(spark, tables_dir)
-    grants = current_grants(grant_changes(events))
-    if members:
-        pairs = [(g, m) for g, ms in members.items() for m in ms] + [(g, g) for g in members]
-        membership = spark.createDataFrame(pairs, "principal string, member string")
-        grants = grants.join(membership, "principal", "left").select(
-            F.coalesce("member", "principal").alias("principal"), "full_name", "privilege")
-    tables = table_inventory(events).select("full_name", "catalog_name", "schema_name")
-    ancestors = tables.select(
-        "full_name",
-        F.explode(F.array(
-            F.struct(F.col("full_name").alias("object"), F.lit("table").alias("level")),
-            F.struct(F.concat_ws(".", "catalog_name", "schema_name").alias("object"), F.lit("schema").alias("level")),
-            F.struct(F.col("catalog_name").alias("object"), F.lit("catalog").alias("level")),
-        )).alias("a"))
-    held = ancestors.join(grants.withColumnRenamed("full_name", "object"),
-                          F.col("a.object") == F.col("object"))
-
-    def has(privilege: str, levels: Sequence[str]) -> Column:
-        return F.bool_or((F.col("privilege") == privilege) & F.col("a.level").isin(*levels))
-
-    per = held.groupBy("principal", "full_name").agg(
-        has("SELECT", ("table", "schema", "catalog")).alias("has_select"),
-        has("USE SCHEMA", ("schema", "catalog")).alias("has_use_schema"),
-        has("USE CATALOG", ("catalog",)).alias("has_use_catalog"),
-    )
-    usage = F.lit(True) if usage_granted_to_all else F.lit(False)
-    return per.select(
-        "principal", F.col("full_name").alias("object"), "has_select",
-        (F.col("has_use_schema") | usage).alias("has_use_schema"),
-        (F.col("has_use_catalog") | usage).alias("has_use_catalog"),
-        (F.col("has_select") & (F.col("has_use_schema") | usage) & (F.col("has_use_catalog") | usage))
-        .alias("can_read"),
-    )
+        own = F.coalesce("column_name", "table_name")
+        found = found.filter(own.like(name_like) | (F.col("column_name").isNull() & F.col("full_name").like(name_like)))
+    if comment_like:
+        found = found.filter(F.col("comment").like(comment_like))
+    return found
 
 
 DEFAULT_SHARE = {"orders": "shop_orders", "customers": "shop_customers", "usage": "billing_usage"}

@@ -348,28 +348,6 @@ def test_widening_load_needs_schema_merge(spark, tables):
     assert widened.columns[:2] == ["id", "email"] and "signup_channel" in widened.columns
 
 
-def test_effective_privileges_match_replayed_grants(spark, tables):
-    import json as js
-
-    from lakeshore.plans import catalog
-
-    audit = spark.read.parquet(f"{tables}/audit_log.parquet").collect()
-    latest = {}
-    for e in sorted(audit, key=lambda e: (e["event_time"], e["event_id"])):
-        table = (e["request_params"] or {}).get("full_name_arg")
-        if e["action_name"] != "updatePermissions" or table is None:
-            continue
-        for change in js.loads(e["request_params"]["changes"]):
-            for privilege in change.get("add") or []:
-                latest[(change["principal"], table, privilege.upper())] = True
-            for privilege in change.get("remove") or []:
-                latest[(change["principal"], table, privilege.upper())] = False
-    want = {(p, t) for (p, t, priv), granted in latest.items() if granted and priv == "SELECT"}
-    got = {(r["principal"], r["object"]) for r in catalog.effective_privileges(spark, tables).collect()
-           if r["can_read"]}
-    assert got == want and want
-
-
 def test_share_extract_counts_every_row(spark, tables):
     from lakeshore.plans import catalog
 
@@ -384,9 +362,12 @@ def test_catalog_search_and_batch_scores(spark, tables):
     audit = spark.read.parquet(f"{tables}/audit_log.parquet").collect()
     names = {(e["request_params"] or {}).get("full_name_arg") for e in audit} - {None}
     want = {n for n in names if "staff" in n.split(".")[-1] or "staff" in n}
-    got = {r["full_name"] for r in catalog.catalog_search(spark, tables, name_like="%staff%").collect()}
-    assert got == want
-    assert want < {r["full_name"] for r in catalog.catalog_search(spark, tables).collect()}
+    found = catalog.catalog_search(spark, tables, name_like="%staff%").collect()
+    assert want <= {r["full_name"] for r in found if r["column_name"] is None} and all("staff" in r["full_name"] for r in found)
+    every = catalog.catalog_search(spark, tables).collect()
+    assert names <= {r["full_name"] for r in every} and len({(r["full_name"], r["column_name"]) for r in every}) == len(every)
+    columns = catalog.catalog_search(spark, tables, catalog="main_dev", schema="sales", name_like="order_date").collect()
+    assert columns and {r["column_name"] for r in columns} == {"order_date"}
     scored = users.user_batch_scores(spark, tables)
     typed = users.user_all_formats(spark, tables)
     fields = ["id", "created_at", "firstname", "lastname", "email", "address", "gender", "age_group"]
