@@ -2,7 +2,7 @@
 
 A turn is written as ``<|role|>``, a line break, its text, ``<|end|>`` and a line
 break.  Inside roles and texts ``&``, ``<`` and ``[`` are written ``&amp;``,
-``&lt;`` and ``&#91;``, so no text can hold a control string of this or a similar
+``&lt;`` and ``&#91;``, and inside roles ``|`` is written ``&#124;``, so no text can hold a control string of this or a similar
 template, and every text can be read back.
 """
 
@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ("[", "&#91;"))
+ROLE_ESCAPES = (*ESCAPES, ("|", "&#124;"))  # a bar ends the role
 
 
-def escaped(text: Column) -> Column:
-    for plain, written in ESCAPES:
+def escaped(text: Column, escapes: tuple[tuple[str, str], ...] = ESCAPES) -> Column:
+    for plain, written in escapes:
         text = F.replace(text, F.lit(plain), F.lit(written))
     return text
 
 
-def unescaped(text: Column) -> Column:
-    for plain, written in reversed(ESCAPES):
+def unescaped(text: Column, escapes: tuple[tuple[str, str], ...] = ESCAPES) -> Column:
+    for plain, written in reversed(escapes):
         text = F.replace(text, F.lit(written), F.lit(plain))
     return text
 
@@ -38,7 +39,7 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     written = turns.select("conv_id", F.transform("turns", lambda t: F.struct(
-        t["role"].alias("role"), F.concat(F.lit("<|"), escaped(t["role"]), F.lit("|>\n")).alias("head"),
+        t["role"].alias("role"), F.concat(F.lit("<|"), escaped(t["role"], ROLE_ESCAPES), F.lit("|>\n")).alias("head"),
         escaped(t["text"]).alias("body"))).alias("turns"))
     ends = F.filter(F.sequence(F.lit(1), F.size("turns")),
                     lambda i: (F.element_at("turns", i)["role"] == "assistant") | (i == F.size("turns")))
@@ -56,7 +57,7 @@ def read_turns(formatted: Column) -> Column:
     """The turns of an example as an array of ``(role, text)``."""
     written = F.split(formatted, r"<\|end\|>\n")
     return F.transform(F.slice(written, F.lit(1), F.size(written) - 1), lambda t: F.struct(
-        unescaped(F.substring_index(F.substr(t, F.lit(3)), "|>\n", 1)).alias("role"),
+        unescaped(F.substring_index(F.substr(t, F.lit(3)), "|>\n", 1), ROLE_ESCAPES).alias("role"),
         unescaped(F.substr(t, F.instr(t, "|>\n") + 3)).alias("text")))
 
 

@@ -74,15 +74,16 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _nearest(points: pa.Table, queries: pa.Table, k: int, directions: np.ndarray, limit: float) -> pa.Table:
-    ids, vectors = points.column("vec_id").to_numpy(), _matrix(points.column("embedding")) if len(points) else None
     found = []
-    if vectors is not None and len(queries):
+    if len(points) and len(queries):
+        ids, first = np.unique(points.column("vec_id").to_numpy(), return_index=True)
+        vectors = _matrix(points.column("embedding"))[first]
         projected = vectors @ directions
         asked = _matrix(queries.column("embedding"))
         for query, point, known in zip(queries.column("query_id").to_pylist(), asked, queries.column("reach").to_pylist()):
             gaps = ((projected - point @ directions) ** 2).sum(1)
             order = np.argsort(gaps)
-            best = np.zeros((0, 2))
+            near, best = np.zeros(0, np.int64), np.zeros(0)
             reach = math.inf if known is None else known
             for at in range(0, len(order), STEP):
                 if gaps[order[at]] > limit * reach * reach + 1e-9:
@@ -90,11 +91,12 @@ def _nearest(points: pa.Table, queries: pa.Table, k: int, directions: np.ndarray
                 some = order[at:at + STEP]
                 some = some[ids[some] != query]
                 distance = np.sqrt(((vectors[some] - point) ** 2).sum(1))
-                best = np.concatenate([best, np.stack([distance, ids[some]], 1)])
-                best = best[np.lexsort((best[:, 1], best[:, 0]))[:k]]
+                near, best = np.concatenate([near, ids[some]]), np.concatenate([best, distance])
+                least = np.lexsort((near, best))[:k]
+                near, best = near[least], best[least]
                 if len(best) == k:
-                    reach = min(reach, best[-1, 0])
-            found += [(query, int(i), float(d)) for d, i in best]
+                    reach = min(reach, best[-1])
+            found += zip([query] * len(near), near.tolist(), best.tolist())
     columns = list(zip(*found)) or [(), (), ()]
     return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                      "score": pa.array(columns[2], pa.float64())})
@@ -106,7 +108,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, scratch:
     Both inputs have ``vec_id`` and ``embedding``; a query never finds its own
     id.  Nearest by Euclidean distance first, ties by the smaller id.  Vectors
     that are NULL, all zero, hold NULL or non-finite values, or differ in length
-    from most others take no part, nor do NULL ids.
+    from most others take no part, nor do NULL ids.  Rows that repeat an id and its
+    vector count once; a query id with several vectors is searched with the least.
     """
     spark = vectors.sparkSession
     usable = (F.exists("embedding", lambda x: x != 0) & F.forall("embedding", lambda x: F.coalesce(
@@ -152,7 +155,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, scratch:
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
-    home = asked.mapInArrow(place, "vec_id long, embedding array<double>, cell long").withColumnRenamed("vec_id", "query_id")
+    single = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    home = single.mapInArrow(place, "vec_id long, embedding array<double>, cell long").withColumnRenamed("vec_id", "query_id")
     home = scratch.store("home", home)
     near = scratch.store("near", ranked(search(home.withColumn("reach", F.lit(None).cast("double")))))
     reach = near.filter(F.col("rank") == k).select("query_id", F.col("score").alias("reach"))

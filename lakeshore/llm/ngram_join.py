@@ -197,13 +197,14 @@ def _pairs_across(rows: DataFrame) -> DataFrame:
 
 
 def similar_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id`` of every document.
+    """``doc_id, text_hash, n_shingles, component_id, first`` of every document.
 
     Two documents link when their sets of distinct five-word shingles have a
     Jaccard similarity of 0.8 or more; ``component_id`` is the smallest
     ``doc_id`` reachable over links.  A text without words (or NULL) links with
     nothing.  Rows with a NULL id take part and are never the smallest, unless
-    all ids of a component are NULL; then so is ``component_id``.
+    all ids of a component are NULL; then so is ``component_id``.  ``first`` marks the
+    row that can stand for its component: smallest id, then smallest ``text_hash``.
     """
     nodes = scratch.store("nodes", document_nodes(docs))
     prefixes = document_prefixes(docs)
@@ -239,20 +240,23 @@ def similar_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     placed = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
-    least = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    rank = [F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_hash"]
+    least = placed.filter("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("smallest"), F.min(F.struct(*rank)).alias("first"))
     return placed.join(least, "component", "left").select(
         "doc_id", "text_hash", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
+        (F.struct(*rank) == F.col("first")).alias("first"))
 
 
 def drop_similar(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` left of each component.
+    """``docs`` with one document left of each component: the one of the smallest ``doc_id``.
 
-    Texts without words all stay, and so do rows that repeat the id that stays.
+    If several have that id, or none has one, a hash of the text chooses among them.
+    Texts without words all stay, and so do rows that repeat both id and text of the one that stays.
     """
     found = scratch.store("found", similar_components(docs, scratch))
-    extra = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return without_rows(docs, found.filter((F.col("n_shingles") > 0) & extra).select("doc_id", "text_hash"))
+    return without_rows(docs, found.filter("n_shingles > 0 AND NOT first").select("doc_id", "text_hash"))
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,22 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(*fits))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The whole address of a link ``target`` on the page at ``url``; NULL if it leads to no page."""
+    target = F.replace(target, F.lit("&amp;"), F.lit("&"))
+    site = F.concat(F.lit("http://"), host(url))
+    tail = F.regexp_extract(target, r"[?#].*$", 0)
+    steps = F.split(F.concat(F.regexp_extract(path(url), r"^.*/", 0), F.regexp_extract(target, r"^[^?#]*", 0)), "/")
+    walked = F.aggregate(F.filter(steps, lambda s: ~s.isin("", ".")), F.array().cast("array<string>"),
+                         lambda kept, s: F.when(s != "..", F.array_append(kept, s)).otherwise(F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))))
+    return (F.when(target.rlike("(?i)^[a-z][a-z0-9+.-]*://"), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+            .when(target.rlike("(?i)^[a-z][a-z0-9+.-]*:"), F.lit(None))
+            .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+            .when(target.rlike("^[?#]"), F.concat(site, path(url), target))
+            .otherwise(F.concat(site, F.lit("/"), F.array_join(walked, "/"), tail)))
+
+
 def linked_addresses(pages: DataFrame) -> DataFrame:
     """``source, target`` addresses of canonical links and redirects in the pages' HTML."""
     def attribute(tag: Column, pattern: str) -> Column:
@@ -77,9 +93,8 @@ def linked_addresses(pages: DataFrame) -> DataFrame:
     targets = F.array(attribute(canonical, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"),
                       attribute(refresh, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)"))
     found = pages.filter("html IS NOT NULL").select("url", F.explode(targets).alias("target")).filter("target <> ''")
-    whole = F.when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target")).when(
-        F.startswith("target", F.lit("/")), F.concat(F.lit("http://"), host(F.col("url")), "target")).otherwise(F.col("target"))
-    return found.select(address(F.col("url")).alias("source"), address(whole).alias("target")).dropna()
+    whole = found.select("url", resolved(F.col("target"), F.col("url")).alias("target"))
+    return whole.select(address(F.col("url")).alias("source"), address(F.col("target")).alias("target")).dropna()
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], scratch: Scratch, links: DataFrame | None = None) -> DataFrame:

@@ -42,3 +42,10 @@ def test_odd_vectors_take_no_part(spark):
             (8, [inf, 1.0]), (9, [None, 1.0]), (10, [1.0, 2.0, 3.0]), (20, [0.0, 0.0]), (40, None), (None, [1.0, 0.5])]
     assert search(spark, rows) == {0: [(1.0, 2), (1.0, 3), (2 ** 0.5, 1)]}
     assert search(spark, []) == {}
+
+
+def test_large_ids_and_repeated_rows(spark):
+    large = 20 * (1 << 56)
+    rows = [(large + i, [float(i), 1.0]) for i in (0, 1, 2, 3)]
+    expected = {large: [(1.0, large + 1), (2.0, large + 2), (3.0, large + 3)]}
+    assert search(spark, rows) == search(spark, rows + rows) == expected
