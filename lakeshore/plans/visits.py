@@ -28,7 +28,7 @@ def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _joined_visits(parts: DataFrame, within: list[str], gap: int) -> DataFrame:
     """Neighbouring ``parts`` at most ``gap`` microseconds apart as one, within groups of equal columns."""
     order = Window.partitionBy(*within).orderBy("start", "end")
-    # An earlier part never ends after a later one: they have no time in common but single instants.
+    # Parts don't overlap, so the one before is also the last to end.
     opens = F.coalesce(F.col("start") - F.lag("end").over(order) > gap, F.lit(True))
     numbered = parts.withColumn("opens", opens.cast("long")).withColumn("visit", F.sum("opens").over(order))
     return numbered.groupBy(*within, "visit").agg(
