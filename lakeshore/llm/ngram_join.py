@@ -185,15 +185,27 @@ def _pairs_of_members(rows: DataFrame) -> DataFrame:
 
 
 def _pairs_across(rows: DataFrame) -> DataFrame:
-    """All pairs of different components that share a shingle and pass the filters."""
-    x, y = rows.alias("x"), rows.alias("y")
-    need = needed_overlap(F.col("x.n"), F.col("y.n"))
+    """All pairs of different components that share a shingle and pass the filters.
+
+    The filters depend only on a set's size and on the shingle's place in it.  So they
+    are tested on pairs of (size, place) groups, and only groups that pass are expanded
+    to their nodes: a passage that many otherwise different documents share costs as
+    many tests as it has groups, not as many as it has pairs of documents.
+    """
+    groups = rows.groupBy("shingle", "n", "at").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    x, y = (groups.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("n", "at", "low", "high")]) for side in "ab")
+    need = needed_overlap(F.col("n_a"), F.col("n_b"))
     # Positional filter: the shared shingle and those after it must suffice for the overlap.
-    reach = [(F.col(f"{side}.n") - F.col(f"{side}.at")) * (100 + PERCENT) >= need for side in "xy"]
-    fits = F.lit(100) * F.least("x.n", "y.n") >= F.lit(PERCENT) * F.greatest("x.n", "y.n")
-    across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.component") != F.col("y.component")) & fits & reach[0] & reach[1])
-    return _ordered_pairs(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    # It includes the length filter, as no set has more shingles after a place than in all.
+    reach = [(F.col(f"n_{side}") - F.col(f"at_{side}")) * (100 + PERCENT) >= need for side in "ab"]
+    once = F.struct("n_a", "at_a") <= F.struct("n_b", "at_b")
+    apart = F.least("low_a", "low_b") != F.greatest("high_a", "high_b")
+    fit = x.join(y, "shingle").filter(once & apart & reach[0] & reach[1]).select("shingle", "n_a", "at_a", "n_b", "at_b")
+    for side in "ab":
+        members = rows.select("shingle", F.col("n").alias(f"n_{side}"), F.col("at").alias(f"at_{side}"),
+                              F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+        fit = fit.join(members, ["shingle", f"n_{side}", f"at_{side}"])
+    return _ordered_pairs(fit.filter("component_a <> component_b").select("a", "b"))
 
 
 def similar_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
