@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,10 +51,10 @@ def employees_bronze(raw: DataFrame, ingestion_time: Column | None = None) -> Da
     return raw.withColumn("raw_file_name", F.col("source_file")).withColumn("ingestion_time", clock)
 
 
-def parse_changes(raw: DataFrame) -> DataFrame:
+def parse_changes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed change rows: whole-number ids and salaries (``12.0`` allowed),
     upper-cased country, hire date with month name and year, lower-cased
-    operation and the process date."""
+    operation and the process date.  Columns named in ``keep`` stay as they are."""
     hire = parse_date("HireDate")
     return raw.select(
         whole_number_text("EmployeeID").alias("EmployeeID"),
@@ -67,6 +68,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         F.lower("Operation").alias("Operation"),
         parse_date("ProcessDate").alias("ProcessDate"),
         "source_file",
+        *keep,
     )
 
 

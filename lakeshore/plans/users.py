@@ -16,6 +16,7 @@ from lakeshore.functions.json import field_texts, parse_object, rescue_json, tex
 from lakeshore.functions.numbers import NUMBER_TEXT, number_text, whole_number_text
 from lakeshore.functions.times import USER_CREATION_FORMAT, parse_timestamp
 from lakeshore.operators.mutations import Clause, delete_where, merge, update_where
+from lakeshore.operators.tables import refresh_materialized
 from lakeshore.session import workspace
 from lakeshore.sources.json_lines import apply_hints, infer_fields, read_json_lines
 from lakeshore.sources.lines import (SEPARATORS, field_at, field_by_name, positional,
@@ -203,6 +204,17 @@ def user_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("users"))
 
 
+def channel_totals(users: DataFrame) -> DataFrame:
+    """Users per signup channel.  Those without one have a row of their own, with 0."""
+    return users.groupBy(NEW_FIELD).agg(F.count(NEW_FIELD).alias("total_count"))
+
+
+def user_channel_totals(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Users per signup channel, stored at ``path`` and recomputed from all current users."""
+    return refresh_materialized(channel_totals(user_all_formats(spark, tables_dir)),
+                                path or f"{workspace(spark, 'user_channel_totals')}/totals")
+
+
 def _latest_per_id(rows: DataFrame) -> DataFrame:
     cols = [c for c in rows.columns if c not in ("id", *KEY_COLUMNS)]
     latest = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(

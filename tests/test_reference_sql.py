@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql
-from lakeshore.plans import bank, clickstream, employees, governance, orders, retail
+from lakeshore.plans import bank, clickstream, customers, employees, governance, orders, retail
 from lakeshore.streaming import events
 
 CASES = [
@@ -28,6 +28,8 @@ CASES = [
     (retail.customer_sales_duplicate_gate, retail.DUPLICATE_GATE_SQL),
     (retail.shop_promo_extract, retail.PROMO_FIELDS_SQL),
     (retail.retail_key_validation, retail.KEY_VALIDATION_SQL),
+    (customers.retail_customer_profile, customers.CUSTOMER_PROFILE_SQL),
+    (customers.retail_customer_erasure, customers.CUSTOMER_ERASURE_SQL),
     (bank.bank_borrowers_silver, bank.BORROWERS_SQL),
     (bank.bank_loans_silver, bank.LOANS_SQL),
     (bank.bank_risk_flag, bank.RISK_FLAG_SQL),
