@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -42,14 +42,26 @@ def store_schema(spark: SparkSession, path: str, fields: list[tuple[str, str]])
 
 
 def json_file_lines(spark: SparkSession, source: str, root: str | None, max_files: int = 1) -> DataFrame:
-    """Streamed JSON files as (file_path, line_no, line), oldest file first."""
-    files = (spark.readStream.format("text").option("wholetext", "true")
+    """Streamed lines of JSON files, oldest file first, with the start of the file's block they lie in."""
+    lines = (spark.readStream.format("text").option("lineSep", "\n")
              .option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true").load(source))
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select(
-        relative_path(source_path(), root).alias("file_path"),
-        F.posexplode(F.split(body, "\n")).alias("line_no", "line"),
-    ).withColumn("line_no", F.col("line_no").cast("int"))
+    return lines.select(relative_path(source_path(), root).alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def with_line_numbers(batch: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` of a micro-batch, counting from 0 in every file.
+
+    A large file is read in blocks by several tasks.  Each task reads a block's
+    lines in order, so a line's number is its place there plus the number of lines in
+    the blocks before: one count per block, and no file has to fit in one task.
+    """
+    placed = batch.withColumn("_at", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_path", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        "file_path", "block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(blocks, ["file_path", "block"]).select(
+        "file_path", (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "line")
 
 
 MODES = ("add", "rescue", "fail", "ignore")
@@ -92,7 +104,7 @@ def stream_json_evolving(spark: SparkSession, source: str, tables: str, declared
                 if new and mode == "fail":
                     raise UnknownFieldError(f"fields not in the schema: {', '.join(new)}")
                 ignored = new
-            out = batch.select("file_path", "line_no", *rescue_json("line", fields, ignore=ignored))
+            out = with_line_numbers(batch).select("file_path", "line_no", *rescue_json("line", fields, ignore=ignored))
             out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
         try:

@@ -55,6 +55,19 @@ def test_rerun_reads_nothing_twice(spark, landing):
     assert sorted(r["id"] for r in more.collect()) == [1, 2, 3]
 
 
+def test_lines_are_counted_across_the_blocks_of_a_large_file(spark, tmp_path):
+    sizes = {0: 3000, 1: 1, 2: 700}
+    _land(tmp_path / "in", [[{"id": 10_000 * f + n, "name": "é" * (n % 90)} for n in range(k)] for f, k in sizes.items()])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.text(str(tmp_path / "in")).rdd.getNumPartitions() > 10
+        out = stream_json_evolving(spark, str(tmp_path / "in"), str(tmp_path / "t"), DECLARED, root=str(tmp_path / "in"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((r.file_path, r.line_no, r.id) for r in out.collect())
+    assert got == [(f"/part_{f}.json", n, 10_000 * f + n) for f, k in sizes.items() for n in range(k)]
+
 
 def test_failed_refresh_changes_nothing_and_the_next_one_goes_on(spark, tmp_path):
     from lakeshore.streaming.files import incremental_refresh
