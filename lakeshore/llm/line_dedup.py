@@ -5,6 +5,8 @@ hold each line.  A new batch of documents is merged against the lines already
 known to be common, which need no further counting, and the rest becomes a run
 of its own.  When a level holds ``FANOUT`` runs they are added up into one run
 of the next level, so n batches leave a number of runs that grows with log n.
+Runs can be saved and reopened, so that later documents are also cleaned of the
+lines that earlier ones made common.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ FANOUT = 3
 BATCHES = 4
 BLANKS = " \t\n\x0b\x0c\r"
 KEY = ["key_a", "key_b"]  # two 64-bit hashes of a line's normalised text
+RUN = "key_a long, key_b long, docs long"
 
 
 def line_keys() -> Column:
@@ -40,12 +43,32 @@ def count_lines(docs: DataFrame, batch: Column, min_length: int = 1) -> DataFram
 
 
 class LineRuns:
-    """Levelled sorted runs; ``add`` takes one batch, ``common`` gives the result so far."""
+    """Levelled sorted runs; ``add`` takes one batch, ``common`` gives the result so far.
 
-    def __init__(self, scratch: Scratch, min_docs: int):
+    ``saved`` is a list of runs that ``save`` wrote.  Those runs are read, never
+    changed or deleted, so the list stays valid.  A line is no longer counted once
+    ``min_docs`` documents hold it, so ``min_docs`` can't be higher than it was then.
+    """
+
+    def __init__(self, scratch: Scratch, min_docs: int, saved: str | None = None):
         self.scratch, self.min_docs = scratch, min_docs
         self.levels: list[list[tuple[str, DataFrame]]] = [[]]
         self._made = 0
+        self._reopened: dict[str, str] = {}
+        for run in scratch.spark.read.parquet(saved).collect() if saved else ():
+            if run["min_docs"] < min_docs:
+                raise ValueError(f"these runs count lines up to {run['min_docs']} documents only, not {min_docs}")
+            while len(self.levels) <= run["level"]:
+                self.levels.append([])
+            name = f"saved{len(self._reopened) + 1}"
+            self._reopened[name] = run["path"]
+            self.levels[run["level"]].append((name, scratch.spark.read.schema(RUN).parquet(run["path"])))
+
+    def save(self, path: str) -> None:
+        """Writes the list of the current runs, a few rows, to the new table ``path``."""
+        runs = [(at, self.min_docs, self._reopened.get(name) or self.scratch.path(name))
+                for at, level in enumerate(self.levels) for name, _ in level]
+        self.scratch.spark.createDataFrame(runs, "level int, min_docs int, path string").write.parquet(path)
 
     def _store(self, counts: DataFrame) -> tuple[str, DataFrame]:
         self._made += 1
@@ -64,7 +87,7 @@ class LineRuns:
         for at, level in enumerate(self.levels):
             if len(level) >= FANOUT:
                 merged = self._store(self._total(level))
-                self.scratch.drop(*(name for name, _ in level))
+                self.scratch.drop(*(name for name, _ in level if name not in self._reopened))
                 self.levels[at] = []
                 if at + 1 == len(self.levels):
                     self.levels.append([])
@@ -76,17 +99,21 @@ class LineRuns:
         return self._total(runs).filter(F.col("docs") >= self.min_docs).select(*KEY)
 
 
-def drop_common_lines(docs: DataFrame, scratch: Scratch, min_docs: int = 10, min_length: int = 1) -> DataFrame:
+def drop_common_lines(docs: DataFrame, scratch: Scratch, min_docs: int = 10, min_length: int = 1,
+                      runs: LineRuns | None = None) -> DataFrame:
     """Per document, its text without the lines found in ``min_docs`` documents or more.
 
     A line counts once per row of ``docs``; lines are compared without outer
     blanks and with A-Z lower-cased, and those with fewer than ``min_length``
     characters always stay.  A NULL or empty text is one empty line.  Columns:
     ``doc_id, n_lines, n_dropped, kept_text``.
+
+    With ``runs`` of earlier documents, lines count there too, and these documents
+    are added to them; the number of documents is then that of ``runs``.
     """
     batch = F.pmod(text_hash(), F.lit(BATCHES)).cast("int")
     counted = scratch.store("counted", count_lines(docs, batch, min_length), partition_by="batch")
-    runs = LineRuns(scratch, min_docs)
+    runs = runs or LineRuns(scratch, min_docs)
     for number in range(BATCHES):
         runs.add(counted.filter(F.col("batch") == number).drop("batch"))
     common = scratch.store("common", runs.common())

@@ -33,6 +33,9 @@ class Scratch:
         self._paths[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def path(self, name: str) -> str:
+        return self._paths[name]
+
     def drop(self, *names: str) -> None:
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from lakeshore.llm import line_dedup
 from lakeshore.llm.stored import Scratch
 
@@ -39,5 +41,20 @@ def test_runs_are_compacted_and_keep_their_counts(spark):
     assert {tuple(r) for r in runs.common().collect()} == {(1, 1), *((2, b) for b in range(7))}
 
 
+def test_later_documents_lose_the_lines_of_earlier_ones(spark, odd_documents, tmp_path):
+    days = [odd_documents.filter(f"row % 3 = {day}") for day in range(3)]
+    seen = []
+    for day, docs in enumerate(days):
+        scratch = Scratch(spark, "test")
+        runs = line_dedup.LineRuns(scratch, 4, str(tmp_path / f"runs{day - 1}") if day else None)
+        got = line_dedup.drop_common_lines(docs, scratch, runs=runs).collect()
+        runs.save(str(tmp_path / f"runs{day}"))
+        seen += (rows := docs.collect())
+        want = Counter(expected(seen, 4)) if day else Counter(expected(rows, 4))
+        assert len(got) == len(rows) and not Counter((str(r[0]), *r[1:]) for r in got) - want
+    with pytest.raises(ValueError, match="up to 4 documents"):
+        line_dedup.LineRuns(Scratch(spark, "test"), 5, str(tmp_path / "runs2"))
+
+
 def test_no_documents(spark, no_documents):
     assert line_dedup.drop_common_lines(no_documents, Scratch(spark, "test")).count() == 0
