@@ -20,6 +20,7 @@ from lakeshore.functions.util import source_path
 from lakeshore.session import literal_path, matching_paths, path_exists
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+SORTED_FILE_ROWS = 500_000  # of a file whose rows one task sorts
 
 
 def list_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
@@ -76,6 +77,14 @@ def sized_write(df: DataFrame, target: str, max_records_per_file: int = 1_000_00
     return spark.read.parquet(target)
 
 
+def _sorted_files(df: DataFrame, num_files: int | None) -> list[int]:
+    """``num_files``, or more where one task would have to sort over ``SORTED_FILE_ROWS`` rows.
+
+    Well-compressed rows take many times the size of their file in memory.
+    """
+    return [max(num_files, math.ceil(df.count() / SORTED_FILE_ROWS))] if num_files else []
+
+
 def cluster(df: DataFrame, target: str, keys: Sequence[str] | None,
             num_files: int | None = None) -> DataFrame:
     """Rewrite so each file covers a narrow range of ``keys``.
@@ -181,7 +190,9 @@ def zorder(df: DataFrame, target: str, columns: Sequence[str], num_files: int |
 
     Each column is mapped to one of 2**bits range buckets from sampled
     boundaries, the bucket numbers are bit-interleaved into one Z-value, and
-    the rows are range-partitioned and sorted by it.  ``num_files`` as in ``cluster``.
+    the rows are range-partitioned and sorted by it.  Rows of one Z-value can be split
+    between files by their columns.  ``num_files`` as in ``cluster``; there are more files if
+    each would have over ``SORTED_FILE_ROWS`` rows.
     """
     spark = df.sparkSession
     if len(columns) > 3:
@@ -189,7 +200,8 @@ def zorder(df: DataFrame, target: str, columns: Sequence[str], num_files: int |
     bounds = range_boundaries(df, columns, 2 ** bits)
     buckets = [bucket_of(c, bounds[c], bits) for c in columns]
     z = interleave(buckets, bits)
-    laid = df.withColumn("_z", z).repartitionByRange(*([num_files] if num_files else []), "_z").sortWithinPartitions("_z").drop("_z")
+    ranges = df.withColumn("_z", z).repartitionByRange(*_sorted_files(df, num_files), "_z", *columns)
+    laid = ranges.sortWithinPartitions("_z").drop("_z")
     laid.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

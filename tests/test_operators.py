@@ -18,6 +18,7 @@ from lakeshore.operators.mutations import (Clause, SchemaMismatch, delete_where,
                                            upsert)
 from lakeshore.operators.policies import ColumnMask, RowFilter, apply_policies
 from lakeshore.operators.quality import Rule, enforce, quality_report
+from lakeshore.session import workspace
 
 
 def test_merge_conditional_counts(spark):
@@ -292,3 +293,14 @@ def test_customer_ids_hold_digits_only(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "shop_customers.parquet"))
     got = {r["customer_id"]: r["_cid"] for r in customers_with_key(spark, str(tmp_path)).collect()}
     assert got == {"5": 5, "+5": None, "-5": None, "x": None}
+
+
+@pytest.mark.parametrize("write", ["zorder"])
+def test_sorted_files_have_bounded_rows(spark, monkeypatch, write):
+    from lakeshore.operators import layout
+
+    monkeypatch.setattr(layout, "SORTED_FILE_ROWS", 100)
+    rows = spark.range(2000).selectExpr("id", "'same' AS name")
+    stored = getattr(layout, write)(rows, f"{workspace(spark, 'test_sorted')}/rows", ["name", "id"], num_files=1)
+    sizes = [r["count"] for r in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 300
