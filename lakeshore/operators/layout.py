@@ -92,12 +92,12 @@ def cluster(df: DataFrame, target: str, keys: Sequence[str] | None,
     Range partitioning on the keys (boundaries from a sample) puts similar
     keys in the same file, and sorting within each file orders them there.
     ``keys=None`` rewrites without clustering.  No partition folders are made.
-    Take ``num_files`` from ``files_for``; without it, adaptive execution merges
-    small ranges.
+    Take ``num_files`` from ``files_for``; there are more files if each would have over
+    ``SORTED_FILE_ROWS`` rows.  Without it, adaptive execution merges small ranges.
     """
     spark = df.sparkSession
     if keys:
-        df = df.repartitionByRange(*([num_files] if num_files else []), *keys).sortWithinPartitions(*keys)
+        df = df.repartitionByRange(*_sorted_files(df, num_files), *keys).sortWithinPartitions(*keys)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -191,8 +191,7 @@ def zorder(df: DataFrame, target: str, columns: Sequence[str], num_files: int |
     Each column is mapped to one of 2**bits range buckets from sampled
     boundaries, the bucket numbers are bit-interleaved into one Z-value, and
     the rows are range-partitioned and sorted by it.  Rows of one Z-value can be split
-    between files by their columns.  ``num_files`` as in ``cluster``; there are more files if
-    each would have over ``SORTED_FILE_ROWS`` rows.
+    between files by their columns.  ``num_files`` as in ``cluster``.
     """
     spark = df.sparkSession
     if len(columns) > 3:

@@ -295,7 +295,7 @@ def test_customer_ids_hold_digits_only(spark, tmp_path):
     assert got == {"5": 5, "+5": None, "-5": None, "x": None}
 
 
-@pytest.mark.parametrize("write", ["zorder"])
+@pytest.mark.parametrize("write", ["cluster", "zorder"])
 def test_sorted_files_have_bounded_rows(spark, monkeypatch, write):
     from lakeshore.operators import layout
 
