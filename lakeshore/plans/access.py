@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.sources.tables import read_table
 
+MEMBERS_AT_ONCE = 10_000  # of one group that a single task takes
 ALL_PRIVILEGES = ("SELECT", "MODIFY", "USE CATALOG", "USE SCHEMA")  # what ALL PRIVILEGES stands for
 
 
@@ -52,6 +53,19 @@ def grant_usage_review(spark: SparkSession, tables_dir: str) -> DataFrame:
         (grants_in_force, "grant_events"), (DataFrame.distinct, "group_members"), (lambda log: log, "audit_log"))])
 
 
+def _in_parts(holders: DataFrame, given: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``part``, to be joined on it and ``principal``: large groups are split by
+    person, and what they were given is repeated for each part.
+
+    The list of large groups is short, since each takes ``MEMBERS_AT_ONCE`` rows of ``holders``.
+    """
+    parts = holders.groupBy("principal").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_AT_ONCE).cast("int").alias("parts"))
+    large = F.broadcast(parts.filter("parts > 1"))
+    count = F.coalesce("parts", F.lit(1))
+    return (holders.join(large, "principal", "left").select("person", "principal", F.pmod(F.xxhash64("person"), count).cast("int").alias("part")),
+            given.join(large, "principal", "left").withColumn("part", F.explode(F.sequence(F.lit(0), count - 1))).drop("parts"))
+
+
 def readable_tables(grants: DataFrame, members: DataFrame, tables: DataFrame) -> DataFrame:
     """What each person, and each group by itself, holds on every table of ``tables(object)``.
 
@@ -60,15 +74,19 @@ def readable_tables(grants: DataFrame, members: DataFrame, tables: DataFrame) ->
     """
     several = F.when(F.col("privilege") == "ALL PRIVILEGES", F.array(*map(F.lit, ALL_PRIVILEGES))).otherwise(F.array("privilege"))
     single = grants.select("principal", "object_name", F.explode(several).alias("privilege"))
-    holders = _acting_as(members, grants.select(F.col("principal").alias("person")))
-    held = single.join(holders, "principal").select("person", "object_name", "privilege").distinct()
     levels = tables.select("object", F.posexplode(_levels("object")).alias("level", "object_name"))
 
     def has(privilege: str, deepest: int) -> Column:
         return F.bool_or((F.col("privilege") == privilege) & (F.col("level") <= deepest))
 
-    found = levels.join(held, "object_name").groupBy(F.col("person").alias("principal"), "object").agg(
+    # Few tables have many holders, so rows are dealt anew by who holds them before they are aggregated.
+    tasks = int(grants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    given = levels.join(single, "object_name").repartition(tasks, "principal").groupBy("principal", "object").agg(
         has("SELECT", 2).alias("has_select"), has("USE SCHEMA", 1).alias("has_use_schema"), has("USE CATALOG", 0).alias("has_use_catalog"))
+    holders, given = _in_parts(_acting_as(members, grants.select(F.col("principal").alias("person"))), given)
+    held = holders.join(given.repartition(tasks, "principal", "part"), ["principal", "part"])
+    found = held.repartition(tasks, "person").groupBy(F.col("person").alias("principal"), "object").agg(
+        *[F.bool_or(c).alias(c) for c in ("has_select", "has_use_schema", "has_use_catalog")])
     return found.withColumn("can_read", F.expr("has_select AND has_use_schema AND has_use_catalog"))
 
 

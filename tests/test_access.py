@@ -55,3 +55,19 @@ def test_effective_privileges_name_everyone_with_a_grant(spark, tables):
     grants = plain_grants(spark.read.parquet(f"{tables}/grant_events.parquet").collect())
     direct = {(p, o) for p, privilege, o in grants if privilege in ("SELECT", "ALL PRIVILEGES") and o.count(".") == 2}
     assert direct <= {(r.principal, r.object) for r in found.filter("has_select").collect()}
+
+
+def test_large_groups_are_split(spark, monkeypatch):
+    monkeypatch.setattr(access, "MEMBERS_AT_ONCE", 10)
+    # Made-up grants and people.
+    grants = spark.createDataFrame([("staff", "ALL PRIVILEGES", "c"), ("few", "SELECT", "c.s")], "principal string, privilege string, object_name string")
+    people = [("staff", f"p{i}") for i in range(200)] + [("few", "p1"), ("few", "q")]
+    members = spark.createDataFrame(people, "group_name string, member string")
+    holders, given = access._in_parts(members.toDF("principal", "person"), grants)
+    pairs = holders.join(given, ["principal", "part"])
+    assert sorted((r.principal, r.person) for r in pairs.collect()) == sorted(people)
+    assert max(r["count"] for r in holders.groupBy("principal", "part").count().collect()) <= 30
+    found = access.readable_tables(grants, members, spark.createDataFrame([("c.s.t",), ("c.r.t",)], "object string")).collect()
+    assert {(r.principal, r.object) for r in found if r.can_read} == {(p, o) for g, p in [*people, ("", "staff")] if g != "few" for o in ("c.s.t", "c.r.t")}
+    assert {(r.principal, r.has_select) for r in found if r.principal in ("q", "few")} == {("q", True), ("few", True)}
+    assert len(found) == 2 * 201 + 2
