@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -95,6 +96,14 @@ def test_formats_are_found_from_content(spark, folder):
     assert files.read_files(spark, folders[0]).count() == 2
 
 
+def test_packed_files_without_content_do_not_tell_the_format(spark, tmp_path):
+    for number in range(40):  # folders list their files in any order
+        (tmp_path / f"part-{number:02}.json.gz").write_bytes(gzip.compress(b""))
+    assert files.first_bytes(spark, str(tmp_path)) == b""
+    (tmp_path / "part-40.json.gz").write_bytes(gzip.compress(b'{"a": 1}\n'))
+    assert files.first_bytes(spark, str(tmp_path)) == b'{"a": 1}\n'
+
+
 @pytest.mark.parametrize("head,expected", [
     (b"PAR1\x15", ("parquet", {})), (b'\xef\xbb\xbf{"a": 1}\n{"a": 2}', ("json", {})), (b'[{"a": 1}]', ("json", {"multiLine": "true"})),
     (b'{\n "a": 1\n}', ("json", {"multiLine": "true"})), (b'a|b|c\n1|2,3|4', ("csv", {"sep": "|"})), (b'"a,b;";c;d\n', ("csv", {"sep": ";"})),
