@@ -119,3 +119,33 @@ def test_inventory_counts_every_line(spark, tmp_path):
         (tmp_path / name).write_text(text)
     got = {r["file_path"]: (r["file_format"], r["line_count"], r["size_bytes"]) for r in file_inventory(spark, str(tmp_path)).collect()}
     assert got == {"/a.csv": ("csv", 2, 3), "/b.json": ("json", 1, 3), "/d.txt": ("text", 1, 6)}
+
+
+def test_many_small_batches_keep_order_and_copy_no_log(spark, tmp_path):
+    import os
+
+    from lakeshore.streaming.files import rate_limited_ingest
+
+    landing, tables = tmp_path / "orders", tmp_path / "tables"
+    landing.mkdir()
+
+    def land(numbers):
+        for n in numbers:
+            order = {"order_id": n, "order_timestamp": "2022-01-05 10:00:00", "customer_id": 1, "notifications": "Y"}
+            path = landing / f"{100 - n}.json"  # names run against the order of arrival
+            path.write_text((json.dumps(order) + "\n") * (n % 3 + 1))
+            os.utime(path, (1_600_000_000 + n, 1_600_000_000 + n))
+
+    def ingest():
+        got = rate_limited_ingest(spark, str(landing), str(tables), max_files=2, root=str(landing)).collect()
+        return {r["source_file"]: (r["line_count"], r["batch_index"]) for r in got}
+
+    names = ("spark.sql.codegen.wholeStage", "spark.sql.streaming.checkpointFileManagerClass",
+             "spark.sql.streaming.fileSource.log.compactInterval")
+    before = [spark.conf.get(name, None) for name in names]
+    land(range(24))
+    assert ingest() == {f"/{100 - n}.json": (n % 3 + 1, n // 2) for n in range(24)}
+    land(range(24, 28))  # a later run goes on where the first one ended
+    assert ingest() == {f"/{100 - n}.json": (n % 3 + 1, n // 2) for n in range(28)}
+    assert not list((tables / "_checkpoints" / "bronze" / "sources" / "0").glob("*.compact"))
+    assert [spark.conf.get(name, None) for name in names] == before
