@@ -1,9 +1,9 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-Both token sequences cover the same bytes.  An as-of join keyed by document finds
-for every token start the other side's token that covers it; both directions
-together give all overlapping pairs, and equal token ends cut the sequences into
-groups that hold the same text.
+Both token sequences cover the same bytes.  The token ends of both together cut them
+into stretches; every stretch is the overlap of one token on either side, so these are
+all overlapping pairs.  Equal token ends cut the sequences into groups that hold the
+same text.
 
 How often a pair of ids is linked is counted over all documents.  Links are stored
 in chunks of a few megabytes of text, each with one entry per distinct pair, so that
@@ -18,8 +18,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -45,9 +45,12 @@ class Side:
 
     def __post_init__(self):
         self.lengths = np.array([len(e) for e in self.entries], np.int64)
+        self._spelling = pa.array(self.entries, pa.large_binary())
 
-    def covers(self, ids: np.ndarray, text: bytes) -> bool:
-        return len(ids) > 0 and b"".join([self.entries[i] for i in ids.tolist()]) == text
+    def covers(self, ids: list[np.ndarray], texts: list[str]) -> list[bool]:
+        """Whether each text has tokens and they give it back byte for byte."""
+        spelled = _joined(self._spelling, np.concatenate(ids), [len(i) for i in ids])
+        return [len(i) > 0 and s.as_py() == t.encode() for i, s, t in zip(ids, spelled, texts, strict=True)]
 
 
 def rank_side(ranks: dict[bytes, int]) -> Side:
@@ -65,48 +68,57 @@ def piece_side(model: bytes) -> Side:
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     entries = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i) else library.id_to_piece(i).replace("▁", " ").encode()
                for i in range(library.get_piece_size())]
-    return Side(lambda texts: [np.array(ids, np.uint32) for ids in library.encode([t[1:] for t in texts], num_threads=1)], entries)
+    return Side(lambda texts: library.encode_as_numpy([t[1:] for t in texts], num_threads=1), entries)
 
 
-def _lengths(tokens: pd.DataFrame) -> np.ndarray:
-    return (tokens["end"] - tokens["start"]).to_numpy()
+def _joined(entries: pa.Array, chosen: np.ndarray, counts: list[int]) -> pa.Array:
+    """The ``chosen`` entries without gaps: first ``counts[0]`` of them, then the next ``counts[1]``, and so on."""
+    lists = pa.LargeListArray.from_arrays(np.cumsum([0, *counts]), entries.take(pa.array(chosen)))
+    return pc.binary_join(lists, pa.scalar(b"", entries.type))
 
 
 class Block:
     """Links and groups of a few documents, from their ids on either side."""
 
     def __init__(self, left: list[np.ndarray], right: list[np.ndarray], sides: tuple[Side, Side]):
-        tokens = []
-        for ids, side in zip((left, right), sides):
-            every = np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.int64)
-            ends = np.cumsum(side.lengths[every])
-            tokens.append(pd.DataFrame({"document": np.repeat(np.arange(len(ids)), [len(i) for i in ids]),
-                                        "start": ends - side.lengths[every], "end": ends, "id": every}))
-        a, b = tokens
-        covering = {"on": "start", "by": "document"}
-        links = pd.merge_asof(a[["document", "start", "id"]], b.assign(other=b["start"])[["document", "start", "id", "other"]], **covering)
-        back = pd.merge_asof(b[["document", "start", "id"]], a.assign(other=a["start"])[["document", "start", "id", "other"]], **covering)
-        back = back[back["start"] != back["other"]]  # equal starts have been found from the left
-        self.link_documents = np.concatenate([links["document"], back["document"]])
-        self.pairs = np.concatenate([links["id_x"], back["id_y"]]) << RIGHT_BITS | np.concatenate([links["id_y"], back["id_x"]])
-
-        shared = np.intersect1d(a["end"], b["end"], assume_unique=True)
-        self.groups = np.bincount(np.searchsorted(np.cumsum(np.bincount(a["document"], _lengths(a), len(left))), shared), minlength=len(left))
-        groups = [np.searchsorted(shared, t["end"]) for t in tokens]
-        closing = [np.isin(t["end"], shared, assume_unique=True) for t in tokens]
+        a, b = (np.concatenate(ids).astype(np.int64) for ids in (left, right))
+        ends = [np.cumsum(side.lengths[ids]) for side, ids in zip(sides, (a, b))]
+        marks = np.zeros((2, ends[0][-1] + 1 if len(a) else 0), bool)
+        for side, at in zip(marks, ends):
+            side[at] = True
+        # Of every stretch: whether it ends a token of either side, and how many have ended by then.
+        ends_a, ends_b = marks[:, np.flatnonzero(marks[0] | marks[1])]
+        done_a, done_b = np.cumsum(ends_a), np.cumsum(ends_b)
+        self.pairs = a[done_a - ends_a] << RIGHT_BITS | b[done_b - ends_b]
+
+        closing = ends_a & ends_b
+        group = np.cumsum(closing) - closing
+        bounds = np.append(0, np.flatnonzero(ends_a) + 1)[np.cumsum([0, *(len(ids) for ids in left)])]
+        self.links = np.diff(bounds)
+        self.groups = np.diff(np.append(0, group + closing)[bounds])
         # Every id has two written forms per side: followed by a comma, or by what closes its part of a group.
-        offsets = (0, 2 * len(sides[0].entries))
-        forms = np.concatenate([o + 2 * t["id"] + c for o, t, c in zip(offsets, tokens, closing)])
-        self._forms = forms[np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")]
-        self._bounds = np.cumsum([0, *(len(x) + len(y) for x, y in zip(left, right))])
+        forms = np.concatenate([2 * a + closing[ends_a], 2 * (b + len(sides[0].entries)) + closing[ends_b]])
+        self._forms = forms[np.argsort(np.concatenate([2 * group[ends_a], 2 * group[ends_b] + 1]), kind="stable")]
+        self._counts = [len(x) + len(y) for x, y in zip(left, right)]
 
-    def written(self, document: int, forms: list[str]) -> str:
-        """The groups as ``a1,a2|b1;a3|b2,b3``."""
-        return "".join([forms[f] for f in self._forms[self._bounds[document]:self._bounds[document + 1]].tolist()])[:-1]
+    def written(self, forms: pa.Array) -> list[bytes]:
+        """The groups of every document as ``a1,a2|b1;a3|b2,b3``."""
+        return [groups.as_py()[:-1] for groups in _joined(forms, self._forms, self._counts)]
 
 
-def _written_forms(sides: tuple[Side, Side]) -> list[str]:
-    return [f"{i}{end}" for side, close in zip(sides, "|;") for i in range(len(side.entries)) for end in (",", close)]
+def _written_forms(sides: tuple[Side, Side]) -> pa.Array:
+    return pa.array([f"{i}{end}".encode() for side, close in zip(sides, "|;") for i in range(len(side.entries)) for end in (",", close)],
+                    pa.large_binary())
+
+
+def _numbered(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, the place of every pair among them, and how often each occurs."""
+    coded = pa.array(pairs).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order = np.argsort(distinct)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return distinct[order], places[codes], np.bincount(codes, minlength=len(order))[order]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -153,20 +165,16 @@ def aligned_documents(docs: DataFrame, sides: Callable[[], tuple[Side, Side]], k
                 some = texts[part]
                 for block in _slices([len(t) for t in some], min(BLOCK_BYTES, chunk_bytes)):
                     tokens = [side.encode(some[block]) for side in both]
-                    for at, text in enumerate(some[block]):
-                        written = text.encode()
-                        if not all(side.covers(t[at], written) for side, t in zip(both, tokens)):
+                    for at, covered in enumerate(zip(*(side.covers(ids, some[block]) for side, ids in zip(both, tokens)))):
+                        if not all(covered):
                             tokens[0][at] = tokens[1][at] = np.zeros(0, np.uint32)
                     found = Block(*tokens, both)
-                    order = np.argsort(found.link_documents, kind="stable")
-                    pairs.append(found.pairs[order])
-                    links = np.bincount(found.link_documents, minlength=len(tokens[0]))
-                    sizes += links.tolist()
-                    for at, (a, b) in enumerate(zip(*tokens)):
-                        groups = found.written(at, forms)
-                        rows.append({"n_a": len(a), "n_b": len(b), "n_groups": int(found.groups[at]), "n_links": int(links[at]),
-                                     "groups_sha256": hashlib.sha256(groups.encode()).hexdigest() if groups else "", "groups": groups})
-                distinct, inverse, n = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+                    pairs.append(found.pairs)
+                    sizes += found.links.tolist()
+                    for a, b, n_groups, n_links, groups in zip(*tokens, found.groups.tolist(), found.links.tolist(), found.written(forms)):
+                        rows.append({"n_a": len(a), "n_b": len(b), "n_groups": n_groups, "n_links": n_links,
+                                     "groups_sha256": hashlib.sha256(groups).hexdigest() if groups else "", "groups": groups})
+                distinct, inverse, n = _numbered(np.concatenate(pairs))
                 for row, doc_id, links in zip(rows, ids[part], np.split(inverse, np.cumsum(sizes)[:-1]), strict=True):
                     row |= {"doc_id": doc_id, "chunk": chunk, "links": _packed(links)}
                 table = pa.Table.from_pylist(rows, types.remove(types.get_field_index("pairs")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import time
 from collections import Counter
 
 import pytest
@@ -11,6 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from lakeshore.llm import alignment
+from lakeshore.llm.byte_pairs import read_ranks
 
 # Byte-level vocabularies write the bytes that have no visible character as characters from 256 on.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -70,3 +73,42 @@ def test_long_repeated_and_missing_rows(spark, tmp_path):
     found = aligned(spark, tmp_path / "some", [(1, text, "x"), (1, text, "x"), (2, "ab", "x")])
     assert len(found) == 3 and found[0] == found[1] and found[0][1][0] > 400_000
     assert aligned(spark, tmp_path / "none", []) == []
+
+
+@pytest.fixture(scope="module")
+def sides():
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return lambda: (alignment.rank_side(ranks), alignment.piece_side(model))
+
+
+def test_groups_are_returned_on_request(spark, sides):
+    docs = spark.createDataFrame([(1, "naïve 🙂 unaligned"), (2, None), (3, "▁")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in alignment.aligned_documents(docs, sides, keep_groups=True).collect()}
+    both = sides()
+    spelled = [["".join(side.entries[int(i)].hex() for i in ids.split(",")) for side, ids in zip(both, group.split("|"), strict=True)]
+               for group in rows[1].groups.split(";")]
+    assert all(a == b for a, b in spelled) and bytes.fromhex("".join(a for a, _ in spelled)).decode() == " naïve 🙂 unaligned"
+    assert rows[1].groups_sha256 == hashlib.sha256(rows[1].groups.encode()).hexdigest()
+    assert [(rows[i].groups, rows[i].groups_sha256, rows[i].n_links) for i in (2, 3)] == [("", "", 0)] * 2
+
+
+def test_lining_tokens_up_costs_less_than_making_them(sides):
+    rng = random.Random(5)
+    texts = [" " + " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(500)) for _ in range(300)]
+    both = sides()
+
+    def seconds(work):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            result = work()
+            times.append(time.process_time() - start)
+        return min(times), result
+
+    left = both[0].encode(texts)
+    encoding, right = seconds(lambda: both[1].encode(texts))
+    aligning, _ = seconds(lambda: alignment.Block(left, right, both))
+    assert aligning < encoding / 2
